@@ -17,10 +17,6 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
 
-def _same_type(found: T.DataType, declared: T.DataType) -> bool:
-    return found.simpleString() == declared.simpleString()
-
-
 def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None:
     """Raise unless `found` has exactly the declared column names, order and types."""
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
@@ -74,6 +70,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
     The byte-order mark is dropped from the header, quoted fields may hold line breaks
     and doubled quotes, an unquoted empty field is NULL and a quoted empty field is ''.
+    Spark reads a quoted empty field as NULL too unless the NULL marker is something
+    else, so the marker is the bulk-export convention `\\N` (which also reads as NULL).
     """
     return (
         spark.read.schema(schema)
@@ -82,6 +80,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("nullValue", "\\N")
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .csv(path)
