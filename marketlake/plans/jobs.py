@@ -10,6 +10,8 @@ only recomputes from there.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,34 @@ class Report:
         return spark.createDataFrame(self.written, REPORT_SCHEMA)
 
 
+# Independent tables published at once. Small tables leave most executor cores idle
+# in a single job; concurrent jobs share the cluster under Spark's scheduler.
+PARALLEL_WRITES = 4
+
+
+def run_writes(
+    tasks: list[tuple[str, str, Callable[[], WriteResult]]],
+    report: Report,
+    parallel: int = PARALLEL_WRITES,
+) -> Report:
+    """Run independent table writes concurrently; report them in task order.
+
+    Every task runs to its end; the first error is then raised, and tables already
+    replaced stay replaced.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(layer, table, pool.submit(write)) for layer, table, write in tasks]
+        errors = []
+        for layer, table, future in futures:
+            try:
+                report.add(layer, table, future.result())
+            except Exception as err:
+                errors.append(err)
+    if errors:
+        raise errors[0]
+    return report
+
+
 def bronze_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/bronze/{table}"
 
@@ -87,19 +117,27 @@ def land_weather(
     return publish(window, bronze_path(root, WEATHER_SOURCE.bronze))
 
 
-def build_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: str, report: Report | None = None) -> Report:
+def build_warehouse(
+    spark: SparkSession,
+    bronze: dict[str, DataFrame],
+    root: str,
+    report: Report | None = None,
+    parallel: int = PARALLEL_WRITES,
+) -> Report:
     """Rebuild the eight silver and six gold tables from the eight commerce bronze tables.
 
-    Tables are stored under `<root>/silver/<name>` and `<root>/gold/<name>`. Any model
-    error raises; tables already replaced stay replaced. No checks run here.
+    Tables are stored under `<root>/silver/<name>` and `<root>/gold/<name>`; gold is
+    built from the stored silver tables. Any model error raises; tables already
+    replaced stay replaced. No checks run here.
     """
     report = report or Report()
-    stored: dict[str, DataFrame] = {}
-    for name, model in silver.SILVER_MODELS.items():
-        table = f"silver_{name}"
-        path = f"{root.rstrip('/')}/silver/{table}"
-        report.add("silver", table, publish(model(bronze[name]), path))
-        stored[name] = spark.read.parquet(path)
+    base = root.rstrip("/")
+
+    def silver_write(name: str) -> Callable[[], WriteResult]:
+        return lambda: publish(silver.SILVER_MODELS[name](bronze[name]), f"{base}/silver/silver_{name}")
+
+    run_writes([("silver", f"silver_{n}", silver_write(n)) for n in silver.SILVER_MODELS], report, parallel)
+    stored = {name: spark.read.parquet(f"{base}/silver/silver_{name}") for name in silver.SILVER_MODELS}
     models = {
         "dim_customer": lambda: gold.dim_customer(stored["customers"]),
         "dim_seller": lambda: gold.dim_seller(stored["sellers"]),
@@ -110,29 +148,45 @@ def build_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: str
             stored["orders"], stored["order_items"], stored["order_payments"], stored["order_reviews"]
         ),
     }
-    for table, build in models.items():
-        report.add("gold", table, publish(build(), f"{root.rstrip('/')}/gold/{table}"))
-    return report
+
+    def gold_write(table: str) -> Callable[[], WriteResult]:
+        return lambda: publish(models[table](), f"{base}/gold/{table}")
+
+    return run_writes([("gold", t, gold_write(t)) for t in models], report, parallel)
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str, weather_feed: DataFrame | None = None) -> Report:
+def full_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    weather_feed: DataFrame | None = None,
+    parallel: int = PARALLEL_WRITES,
+) -> Report:
     """Land all nine sources into bronze, then rebuild silver and gold from bronze.
 
     A weather landing failure is recorded in the report and logged; it does not stop
     the warehouse build. Every table is replaced, so a rerun gives the same contents.
     """
     report = Report()
-    for name, source in SOURCES.items():
-        report.add("bronze", source.bronze, land_source(spark, source_dir, name, root))
-    try:
+
+    def land(name: str) -> Callable[[], WriteResult]:
+        return lambda: land_source(spark, source_dir, name, root)
+
+    def weather_landing() -> WriteResult:
         feed = weather_feed
         if feed is None:
             feed = read_declared_parquet(
                 spark, source_path(source_dir, WEATHER_SOURCE), WEATHER_SOURCE.schema, WEATHER_SOURCE.file
             )
-        report.add("bronze", WEATHER_SOURCE.bronze, land_weather(spark, feed, root))
-    except Exception as err:
-        log.error("weather landing failed: %s", err)
-        report.failures[WEATHER_SOURCE.bronze] = str(err)
+        return land_weather(spark, feed, root)
+
+    with ThreadPoolExecutor(max_workers=1) as side:
+        weather_future = side.submit(weather_landing)
+        run_writes([("bronze", s.bronze, land(n)) for n, s in SOURCES.items()], report, parallel)
+        try:
+            report.add("bronze", WEATHER_SOURCE.bronze, weather_future.result())
+        except Exception as err:
+            log.error("weather landing failed: %s", err)
+            report.failures[WEATHER_SOURCE.bronze] = str(err)
     bronze = {name: read_bronze(spark, root, name) for name in SOURCES}
-    return build_warehouse(spark, bronze, root, report)
+    return build_warehouse(spark, bronze, root, report, parallel)
