@@ -41,23 +41,26 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _column_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) pairs of several columns in one scan, NULL values dropped."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each non-NULL value held by more than one row of a declared unique column."""
+    """Each non-NULL value held by more than one row of a declared unique column.
+
+    All unique columns of a table are checked in one scan and one aggregation.
+    """
     frames = []
-    for table, column in UNIQUE:
-        c = F.col(column)
+    for table, columns in _by_table(UNIQUE).items():
         frames.append(
-            tables[table]
-            .where(c.isNotNull())
-            .groupBy(c.alias("value"))
+            _column_values(tables[table], columns)
+            .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col("value").cast("string").alias("value"),
-                "occurrences",
-            )
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "occurrences")
         )
     return _union(frames)
 
@@ -77,31 +80,33 @@ def check_accepted_values(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Distinct non-NULL child values matching no parent value exactly, with their row counts.
+def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
+    """Child values with no parent across the declared relationships; NULL passes.
 
-    Child rows are counted per value before the anti-join, so only one row per value
-    crosses the shuffle however many rows hold it.
+    All foreign-key columns of a child table are read in one scan and counted per
+    (column, value) before one anti-join against the matching parent keys.
     """
-    counts = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    keys = parent.select(F.col(parent_column).alias("value")).where(F.col("value").isNotNull())
-    return counts.join(keys, "value", "left_anti")
-
-
-def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child values with no parent across the declared relationships; NULL passes."""
     frames = []
+    children: dict[str, list[tuple[str, str, str]]] = {}
     for child, column, parent, parent_column, _severity in RELATIONSHIPS:
+        children.setdefault(child, []).append((column, parent, parent_column))
+    for child, links in children.items():
+        counts = (
+            _column_values(tables[child], [c for c, _p, _pc in links])
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        parents = _union(
+            [
+                tables[parent].select(
+                    F.lit(column).alias("column_name"), F.col(parent_column).cast("string").alias("value")
+                ).where(F.col("value").isNotNull())
+                for column, parent, parent_column in links
+            ]
+        )
         frames.append(
-            orphans(tables[child], column, tables[parent], parent_column).select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col("value").cast("string").alias("value"),
-                "rows",
+            counts.join(parents, ["column_name", "value"], "left_anti").select(
+                F.lit(child).alias("table_name"), "column_name", "value", "rows"
             )
         )
     return _union(frames)
@@ -223,34 +228,57 @@ def declared_checks() -> list[tuple[str, str, str, str]]:
     return rows
 
 
+def _row_rule_counts(table: str, df: DataFrame) -> DataFrame | None:
+    """Failures of every row rule on one table from a single aggregation: not-null
+    counts, distinct values outside the accepted list, negative prices and
+    out-of-order milestones."""
+    rules: list[tuple[str, str, F.Column]] = []
+    rules += [("not_null", c, F.count_if(F.col(c).isNull())) for t, c in NOT_NULL if t == table]
+    for t, c, values in ACCEPTED_VALUES:
+        if t == table:
+            col = F.col(c)
+            rules.append(("accepted_values", c, F.count_distinct(F.when(col.isNotNull() & ~col.isin(values), col))))
+    if table == "order_items":
+        rules.append(("price_non_negative", "", F.count_if(F.col("price") < F.lit(0).cast("decimal(10,2)"))))
+    if table == "orders":
+        rules.append(("order_chronology", "", F.count_if(chronology_violated())))
+    if not rules:
+        return None
+    stats = df.agg(*[expr.alias(f"r{i}") for i, (_c, _col, expr) in enumerate(rules)])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(check).alias("check"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(f"r{i}").cast("bigint").alias("failures"),
+            )
+            for i, (check, column, _e) in enumerate(rules)
+        ]
+    )
+    return stats.select(F.inline(rows))
+
+
 def quality_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Grade every declared check pass, warn or fail.
 
     failures counts what each check returns: offending rows for not-null, relationships,
     price and chronology; distinct repeated values for unique; distinct bad values for
-    accepted values; orders for the payment reconciliation.
+    accepted values; orders for the payment reconciliation. Row rules of a table share
+    one scan; unique and relationship checks share one scan per table.
     """
+    row_rules = [f for f in (_row_rule_counts(t, df) for t, df in tables.items()) if f is not None]
     counts = _union(
-        [
-            check_not_null(tables).select(F.lit("not_null").alias("check"), "table_name", "column_name", "failures"),
+        row_rules
+        + [
             check_unique(tables)
             .groupBy("table_name", "column_name")
             .agg(F.count(F.lit(1)).alias("failures"))
             .select(F.lit("unique").alias("check"), "table_name", "column_name", "failures"),
-            check_accepted_values(tables)
-            .groupBy("table_name", "column_name")
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit("accepted_values").alias("check"), "table_name", "column_name", "failures"),
             check_relationships(tables)
             .groupBy("table_name", "column_name")
             .agg(F.sum("rows").alias("failures"))
             .select(F.lit("relationships").alias("check"), "table_name", "column_name", "failures"),
-            check_price_non_negative(tables["order_items"]).agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit("price_non_negative").alias("check"),
-                F.lit("order_items").alias("table_name"),
-                F.lit("").alias("column_name"),
-                "failures",
-            ),
             check_payments_match_items(tables["order_items"], tables["order_payments"])
             .agg(F.count(F.lit(1)).alias("failures"))
             .select(
@@ -259,12 +287,6 @@ def quality_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
                 F.lit("").alias("column_name"),
                 "failures",
             ),
-            check_order_chronology(tables["orders"]).agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit("order_chronology").alias("check"),
-                F.lit("orders").alias("table_name"),
-                F.lit("").alias("column_name"),
-                "failures",
-            ),
         ]
     ).select("check", "table_name", "column_name", F.col("failures").cast("bigint"))
     declared = spark.createDataFrame(declared_checks(), SUITE_SCHEMA)
