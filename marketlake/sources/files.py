@@ -26,14 +26,14 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 
 def read_declared_parquet(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet with a declared schema after checking the stored footer against it.
+    """Read Parquet after checking that its stored columns and types are the declared ones.
 
     Only file metadata is read on the driver; the rows are read by the executors with
-    column pruning and filter push-down applied to the declared schema.
+    column pruning and filter push-down. A drift in names, order or types raises.
     """
-    found = spark.read.parquet(path).schema
-    check_schema(found, schema, what)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df.schema, schema, what)
+    return df
 
 
 def source_path(source_dir: str, source: Source) -> str:
