@@ -98,3 +98,25 @@ def read_partition(spark: SparkSession, folder: str, schema: T.StructType, colum
 
     full = T.StructType(list(schema.fields) + [T.StructField(column, T.StringType(), True)])
     return spark.read.schema(full).parquet(folder).where(F.col(column) == F.lit(key))
+
+
+def warehouse_path(root: str, name: str) -> str:
+    """Folder of a warehouse table by name: bronze_* and silver_* in their layers, the
+    dimensions and facts in gold."""
+    layer = name.split("_", 1)[0] if name.startswith(("bronze_", "silver_")) else "gold"
+    return f"{root.rstrip('/')}/{layer}/{name}"
+
+
+def declared_bronze_schema(name: str) -> T.StructType:
+    """Declared schema of a bronze table (`bronze_orders`, `bronze_weather`, ...)."""
+    for source in list(SOURCES.values()) + [WEATHER_SOURCE]:
+        if source.bronze == name:
+            return source.schema
+    raise KeyError(f"no declared schema for {name}")
+
+
+def read_warehouse_table(spark: SparkSession, root: str, name: str,
+                         schema: T.StructType | None = None) -> DataFrame:
+    """Read a warehouse table by name; when it does not exist, zero rows with its
+    declared schema. Other read errors raise."""
+    return read_table_or_empty(spark, warehouse_path(root, name), schema or declared_bronze_schema(name))
