@@ -414,3 +414,56 @@ def delivery_days_quantiles_approx(orders: DataFrame, accuracy: int = 10000) ->
         .agg(F.count(F.lit(1)).alias("delivered_orders"), q.alias("q"))
         .select("month", "delivered_orders", F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"))
     )
+
+
+def review_answer_delay(reviews: DataFrame) -> DataFrame:
+    """Per review score (as given, NULL a group): reviews, answered reviews and the mean
+    hours from review creation to answer over answered reviews."""
+    hours = days_between("review_answer_timestamp", "review_creation_date") * F.lit(24.0)
+    return reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_answer_timestamp").alias("answered"),
+        F.avg(hours).alias("avg_answer_hours"),
+    )
+
+
+def seller_dispatch_delay(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller (stripped, non-empty id): orders handed to the carrier, mean hours from
+    approval to carrier hand-over over those orders, and items whose order reached the
+    carrier after the item's shipping limit."""
+    per_seller_order = (
+        items.withColumn("seller_id", strip_spaces("seller_id"))
+        .where(F.col("seller_id") != "")
+        .select("seller_id", "order_id", "shipping_limit_date")
+        .join(orders.select("order_id", "order_approved_at", "order_delivered_carrier_date"), "order_id", "inner")
+        .groupBy("seller_id", "order_id")
+        .agg(
+            F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("late_items"),
+            F.first("order_approved_at").alias("approved"),
+            F.first("order_delivered_carrier_date").alias("carrier"),
+        )
+    )
+    handed = F.col("carrier").isNotNull() & F.col("approved").isNotNull()
+    hours = F.when(handed, days_between("carrier", "approved") * F.lit(24.0))
+    return per_seller_order.groupBy("seller_id").agg(
+        F.count_if(handed).alias("dispatched_orders"),
+        F.avg(hours).alias("avg_dispatch_hours"),
+        F.sum("late_items").alias("late_items"),
+    )
+
+
+def payment_mismatch_by_month(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase month (NULL a group): orders with both items and payments, those whose
+    totals differ by more than one cent, and that share. Totals follow the payment
+    reconciliation check: every silver item row, exact cents."""
+    from .quality import order_totals
+
+    totals = order_totals(items, payments)
+    months = orders.select("order_id", month_text("order_purchase_timestamp").alias("month"))
+    mismatch = F.abs(F.col("total_amount") - F.col("total_payment")) > F.lit(0.01).cast("decimal(3,2)")
+    return (
+        totals.join(months, "order_id", "inner")
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("compared_orders"), F.count_if(mismatch).alias("mismatched_orders"))
+        .withColumn("mismatch_share", (F.col("mismatched_orders") / F.col("compared_orders")).cast("double"))
+    )

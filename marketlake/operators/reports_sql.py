@@ -203,3 +203,36 @@ select station_name, hour + interval 1 hour as gap_start, nxt - interval 1 hour
        cast(date_diff('hour', hour, nxt) - 1 as bigint) as missing_hours
 from s where date_diff('hour', hour, nxt) > 1
 """
+
+REVIEW_ANSWER_DELAY_SQL = silver_ctes() + """
+select review_score, count(*) as reviews, count(review_answer_timestamp) as answered,
+       avg((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0) as avg_answer_hours
+from s_reviews group by 1
+"""
+
+SELLER_DISPATCH_DELAY_SQL = silver_ctes() + """
+, so as (
+  select trim(i.seller_id, ' ') as seller_id, i.order_id,
+         count(*) filter (where o.order_delivered_carrier_date > i.shipping_limit_date) as late_items,
+         any_value(o.order_approved_at) as approved, any_value(o.order_delivered_carrier_date) as carrier
+  from current_items i join s_orders o on o.order_id = i.order_id
+  where trim(i.seller_id, ' ') <> ''
+  group by 1, 2)
+select seller_id,
+       count(*) filter (where carrier is not null and approved is not null) as dispatched_orders,
+       avg(case when carrier is not null and approved is not null
+                then (epoch_us(carrier) - epoch_us(approved)) / 3600000000.0 end) as avg_dispatch_hours,
+       sum(late_items) as late_items
+from so group by 1
+"""
+
+PAYMENT_MISMATCH_BY_MONTH_SQL = silver_ctes() + """
+, amount as (select order_id, sum(price + freight_value) as total_amount from s_items group by order_id)
+, paid as (select order_id, sum(payment_value) as total_payment from s_payments group by order_id)
+select strftime(o.order_purchase_timestamp, '%Y-%m') as month, count(*) as compared_orders,
+       count(*) filter (where abs(a.total_amount - p.total_payment) > 0.01) as mismatched_orders,
+       cast(count(*) filter (where abs(a.total_amount - p.total_payment) > 0.01) as double) / count(*)
+         as mismatch_share
+from amount a join paid p on a.order_id = p.order_id join s_orders o on o.order_id = a.order_id
+group by 1
+"""

@@ -108,3 +108,17 @@ def weather_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.weather_reading_gaps(weather_typed_readings(spark, source_dir))
+
+
+def review_answer_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.review_answer_delay(Inputs(spark, source_dir).order_reviews)
+
+
+def seller_dispatch_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reports.seller_dispatch_delay(i.current_items, i.orders)
+
+
+def payment_mismatch_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reports.payment_mismatch_by_month(i.orders, i.order_items, i.order_payments)
