@@ -5,10 +5,11 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables registered under their extract names."""
+    from ..plans import landing_sql
     from . import gold_sql, quality_sql, reports_sql, silver_sql
 
     out: dict[str, str] = {}
-    for module in (silver_sql, gold_sql, quality_sql, reports_sql):
+    for module in (silver_sql, gold_sql, quality_sql, reports_sql, landing_sql):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 out[name[: -len("_SQL")].lower()] = value
