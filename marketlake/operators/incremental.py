@@ -1,21 +1,34 @@
 """Incremental maintenance: merge changed items by key, refresh affected fact orders.
 
-Both keep a stored target whole and replace it through one staged publish, so a
-stop mid-way leaves the previous target and a rerun of the same input changes nothing.
+Targets are stored partitioned so that a run rewrites only what it touches: current
+items by a hash bucket of the item key, the order fact by purchase month. A run
+reads the touched partitions, merges, stages the result and moves the new
+partitions into place. Merges are idempotent (newest version wins; an order's fact
+rows are recomputed whole), so a rerun after a stop completes the work without loss
+or doubling.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import month_text
 from ..schemas import ITEM_KEY
-from ..sinks.tables import publish_folder, table_exists
+from ..sinks.tables import publish, publish_partitions, table_exists
 from . import gold
 from .current import latest_per_key
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampNTZType())])
+BUCKET = "key_bucket"
+BUCKETS = 64
+FACT_PARTITION = "purchase_month"
+
+
+def key_bucket(key=ITEM_KEY, buckets: int = BUCKETS) -> Column:
+    """Stable bucket of a key, 0 .. buckets-1."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
 def merge_latest(current: DataFrame, changed: DataFrame, key=ITEM_KEY, order_col: str = "updated_at") -> DataFrame:
@@ -24,26 +37,58 @@ def merge_latest(current: DataFrame, changed: DataFrame, key=ITEM_KEY, order_col
     return latest_per_key(current.unionByName(changed), key, order_col)
 
 
-def merge_items(spark: SparkSession, target: str, changed: DataFrame) -> int | None:
-    """Merge `changed` item rows into the current-items table at `target`.
+def _touched(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column in a batch (bounded by the partitioning)."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
 
-    The table's rows live in `<target>/rows` and the high-water mark (greatest
-    updated_at merged so far) in `<target>/high_water_mark`; both are staged and
-    published together, so they never disagree. Returns nothing; read the target.
+def merge_latest_into(
+    spark: SparkSession, folder: str, changed: DataFrame, key=ITEM_KEY, order_col: str = "updated_at",
+    buckets: int = BUCKETS,
+) -> list:
+    """Merge `changed` into the bucketed table at `folder`, newest version per key winning.
+
+    Only the buckets the batch falls into are read and rewritten; the list of touched
+    buckets has at most `buckets` entries. Returns the touched buckets.
     """
-    rows_path, mark_path = f"{target}/rows", f"{target}/high_water_mark"
-    if table_exists(spark, rows_path):
-        current = spark.read.parquet(rows_path)
-        previous = spark.read.parquet(mark_path)
+    batch = changed.withColumn(BUCKET, key_bucket(key, buckets))
+    touched = _touched(batch, BUCKET)
+    if not touched:
+        return []
+    if table_exists(spark, folder):
+        current = spark.read.parquet(folder).where(F.col(BUCKET).isin(touched))
     else:
-        current = spark.createDataFrame([], changed.schema)
-        previous = spark.createDataFrame([], WATERMARK_SCHEMA)
-    merged = merge_latest(current, changed.select(*current.columns) if current.columns else changed)
-    mark = previous.unionByName(
-        changed.agg(F.max("updated_at").alias("high_water_mark"))
-    ).agg(F.max("high_water_mark").alias("high_water_mark"))
-    publish_folder({"rows": merged, "high_water_mark": mark}, target)
-    return None
+        current = spark.createDataFrame([], batch.schema)
+    merged = merge_latest(current.select(*batch.columns), batch, key, order_col)
+    publish_partitions(merged, folder, BUCKET, [str(b) for b in touched])
+    return touched
+
+
+def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """A bucketed table without its bucket column."""
+    return spark.read.parquet(folder).drop(BUCKET)
+
+
+def merge_items(spark: SparkSession, target: str, changed: DataFrame) -> None:
+    """Merge changed item rows into the current-items table at `target`.
+
+    Rows live in `<target>/rows`, bucketed by item key; the high-water mark (greatest
+    updated_at merged so far) in `<target>/high_water_mark`, published after the rows,
+    so it never runs ahead of them: after a stop it can only lag, and re-merging rows
+    from before it changes nothing.
+    """
+    rows_path, mark_path = f"{target}/rows", f"{target}/high_water_mark"
+    previous = (spark.read.parquet(mark_path) if table_exists(spark, mark_path)
+                else spark.createDataFrame([], WATERMARK_SCHEMA))
+    merge_latest_into(spark, rows_path, changed)
+    mark = previous.unionByName(changed.agg(F.max("updated_at").alias("high_water_mark"))).agg(
+        F.max("high_water_mark").alias("high_water_mark")
+    )
+    publish(mark, mark_path)
+
+
+def read_current_items(spark: SparkSession, target: str) -> DataFrame:
+    return read_bucketed(spark, f"{target}/rows")
 
 
 def read_high_water_mark(spark: SparkSession, target: str):
@@ -51,26 +96,51 @@ def read_high_water_mark(spark: SparkSession, target: str):
     return None if row is None else row[0]
 
 
+def store_fact(fact: DataFrame, folder: str) -> None:
+    """Store the order fact partitioned by purchase month ('YYYY-MM')."""
+    publish(fact.withColumn(FACT_PARTITION, month_text("order_purchase_timestamp")), folder,
+            partition_by=[FACT_PARTITION])
+
+
+def read_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).drop(FACT_PARTITION)
+
+
 def refresh_fact_orders(
-    fact: DataFrame,
+    spark: SparkSession,
+    folder: str,
     arriving_items: DataFrame,
     orders: DataFrame,
     items: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
-) -> DataFrame:
-    """The fact with every row of each order that has an arriving item recomputed.
+) -> list:
+    """Recompute every fact row of each order that has an arriving item.
 
     `orders`, `items`, `payments` and `reviews` are the full silver inputs after the
-    arrival. Rows of other orders are kept as they are. Affected orders are found
-    with a semi-join on their ids, so only their inputs are recomputed.
+    arrival. Only the purchase months of affected orders are read and rewritten;
+    other orders' rows in those months are kept as they are. Returns the months.
     """
     affected = arriving_items.select("order_id").distinct()
+    affected_orders = orders.join(affected, "order_id", "left_semi")
+    months = [m for m in _touched(affected_orders.select(month_text("order_purchase_timestamp").alias("m")), "m")
+              if m is not None]
+    if not months:
+        return []
+    stored = spark.read.schema(_fact_schema(spark, folder)).parquet(folder)
+    kept = stored.where(F.col(FACT_PARTITION).isin(months)).join(affected, "order_id", "left_anti")
     recomputed = gold.fact_orders(
-        orders.join(affected, "order_id", "left_semi"),
+        affected_orders,
         items.join(affected, "order_id", "left_semi"),
         payments.join(affected, "order_id", "left_semi"),
         reviews.join(affected, "order_id", "left_semi"),
-    )
-    kept = fact.join(affected, "order_id", "left_anti")
-    return kept.unionByName(recomputed)
+    ).withColumn(FACT_PARTITION, month_text("order_purchase_timestamp"))
+    publish_partitions(kept.unionByName(recomputed), folder, FACT_PARTITION, months)
+    return months
+
+
+def _fact_schema(spark: SparkSession, folder: str) -> T.StructType:
+    """Stored fact schema with the month partition read as text."""
+    stored = spark.read.parquet(folder).schema
+    fields = [f for f in stored.fields if f.name != FACT_PARTITION]
+    return T.StructType(fields + [T.StructField(FACT_PARTITION, T.StringType())])

@@ -51,6 +51,10 @@ class _Files:
         if not self.fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def children(self, p: str) -> list[str]:
+        """Names of the entries directly inside a directory."""
+        return [status.getPath().getName() for status in self.fs.listStatus(self.path(p))]
+
     def remove_own(self, p: str) -> None:
         """Remove a directory this process created in the current write (a stage)."""
         if self.exists(p):
@@ -188,6 +192,36 @@ def overwrite_partition(spark: SparkSession, folder: str, column: str, key: str,
     return WriteResult(target, count)
 
 
+def publish_partitions(df: DataFrame, folder: str, column: str, values: list[str] | None = None) -> list[str]:
+    """Replace only the partitions of `folder` that `df` has rows for.
+
+    The rows are written, partitioned by `column`, into one stage in a single job;
+    each staged `column=value` directory is then moved into place, the partition it
+    replaces moved aside. Partitions without rows in `df` are left untouched, so the
+    cost follows the partitions a batch touches, not the size of the table. The moves
+    are per partition: a stop part-way leaves some partitions new and some old, which
+    a rerun of an idempotent merge completes. Partitions named in `values` that get no
+    rows are replaced by empty ones. Returns the replaced partition names.
+    """
+    spark = df.sparkSession
+    files = _Files(spark, folder)
+    files.mkdirs(folder)
+    stage = f"{folder.rstrip('/')}/_stage-{column}-{uuid.uuid4().hex}"
+    try:
+        _write_stage(df, stage, [column], files)
+        staged = [name for name in files.children(stage) if name.startswith(f"{column}=")]
+        for value in values or []:
+            name = f"{column}={value}"
+            if name not in staged:
+                _write_stage(df.where(F.lit(False)).drop(column), f"{stage}/{name}", None, files)
+                staged.append(name)
+        for name in staged:
+            _swap_in(f"{stage}/{name}", f"{folder.rstrip('/')}/{name}", files)
+    finally:
+        files.remove_own(stage)
+    return staged
+
+
 def write_columns(df: DataFrame, columns: list[str], target: str) -> WriteResult:
     """Write only `columns`, in that order; naming a missing column writes nothing."""
     missing = [c for c in columns if c not in df.columns]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.incremental import merge_latest
+from ..operators.incremental import merge_latest_into
 from ..operators.weather import parse_measured_at, parse_number
 from ..schemas import ITEM_KEY, ORDER_ITEMS, WEATHER
 from ..sinks.tables import publish, table_exists
@@ -50,15 +50,6 @@ def land_item_files(
                   checkpoint, available_now)
 
 
-def _merge_into(target: str, batch: DataFrame) -> None:
-    spark = batch.sparkSession
-    if table_exists(spark, target):
-        merged = merge_latest(spark.read.parquet(target), batch)
-    else:
-        merged = merge_latest(spark.createDataFrame([], batch.schema), batch)
-    publish(merged, target)
-
-
 def keep_current_items(
     spark: SparkSession,
     input_dir: str,
@@ -70,12 +61,14 @@ def keep_current_items(
     """Keep the current-items table at `target` up to date from arriving item files.
 
     Each micro-batch is merged by item key, newest `updated_at` winning, so versions
-    arriving late never replace newer ones and a replayed batch changes nothing.
+    arriving late never replace newer ones and a replayed batch changes nothing. The
+    table is bucketed by key and a batch rewrites only the buckets it touches; read it
+    with `operators.incremental.read_bucketed`.
     """
     stream = _source(spark, input_dir, ORDER_ITEMS, files_per_batch)
 
     def merge_batch(batch: DataFrame, _epoch: int) -> None:
-        _merge_into(target, batch.select(*ORDER_ITEMS.names))
+        merge_latest_into(spark, target, batch.select(*ORDER_ITEMS.names), ITEM_KEY, "updated_at")
 
     return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 

@@ -108,7 +108,7 @@ def test_merge_items_is_idempotent_and_keeps_newest(spark, scratch):
                                       {**base, "order_item_id": 2, "price": 3.0, "updated_at": jan(3)}])
     incremental.merge_items(spark, target, late)
     incremental.merge_items(spark, target, late)
-    got = sorted((r.order_item_id, r.price) for r in spark.read.parquet(f"{target}/rows").collect())
+    got = sorted((r.order_item_id, r.price) for r in incremental.read_current_items(spark, target).collect())
     assert got == [(1, 2.0), (2, 3.0)]
     assert incremental.read_high_water_mark(spark, target) == jan(5)
 
@@ -156,3 +156,32 @@ def test_item_landing_stream_restarts_without_doubling(spark, scratch):
     streams.land_item_files(spark, incoming, bronze, ckpt).awaitTermination()
     got = sorted(r.order_id for r in spark.read.parquet(bronze).collect())
     assert got == sorted([r["order_id"] for r in rows] + ["o0"])
+
+
+def _files(folder):
+    return sorted(p for p in os.listdir(folder) if p.endswith(".parquet"))
+
+
+def test_fact_refresh_rewrites_only_affected_months(spark, scratch):
+    from marketlake.operators import gold, silver
+    from marketlake.schemas import ORDER_PAYMENTS, ORDER_REVIEWS
+
+    orders = silver.silver_orders(frame(spark, ORDERS, [
+        {"order_id": o, "customer_id": "c", "order_purchase_timestamp": ts, "order_approved_at": ts,
+         "order_estimated_delivery_date": ts}
+        for o, ts in (("jan", "2018-01-05 10:00:00"), ("feb", "2018-02-05 10:00:00"))]))
+    item = {"order_item_id": 1, "product_id": "p", "seller_id": "s", "shipping_limit_date": "2018-03-01 00:00:00",
+            "price": 1.0, "freight_value": 1.0, "updated_at": jan(1)}
+    before = frame(spark, ORDER_ITEMS, [{**item, "order_id": "jan"}, {**item, "order_id": "feb"}])
+    arriving = frame(spark, ORDER_ITEMS, [{**item, "order_id": "feb", "order_item_id": 2, "updated_at": jan(9)}])
+    payments = silver.silver_order_payments(frame(spark, ORDER_PAYMENTS, []))
+    reviews = silver.silver_order_reviews(frame(spark, ORDER_REVIEWS, []))
+    folder = f"{scratch}/fact-months/fact"
+    incremental.store_fact(gold.fact_orders(orders, silver.silver_order_items(before), payments, reviews), folder)
+    january = _files(f"{folder}/purchase_month=2018-01")
+    months = incremental.refresh_fact_orders(
+        spark, folder, arriving, orders, silver.silver_order_items(before.unionByName(arriving)), payments, reviews)
+    assert months == ["2018-02"]
+    assert _files(f"{folder}/purchase_month=2018-01") == january
+    got = sorted(r.order_id for r in incremental.read_fact(spark, folder).collect())
+    assert got == ["feb", "feb", "jan"]
