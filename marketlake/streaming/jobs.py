@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.incremental import merge_latest_into
+from ..functions.columns import month_text
 from ..operators.weather import parse_measured_at, parse_number
 from ..schemas import ITEM_KEY, ORDER_ITEMS, WEATHER
-from ..sinks.tables import publish, table_exists
+from ..sinks.tables import publish_partitions, table_exists
 
 
 def _source(spark: SparkSession, input_dir: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -73,7 +74,25 @@ def keep_current_items(
     return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
-DAILY_KEY = ("station_name", "day")
+MONTH = "month"
+
+
+def _typed_readings(df: DataFrame) -> DataFrame:
+    return df.select(
+        "measurement_id",
+        "station_name",
+        parse_measured_at().alias("measured_at"),
+        parse_number("air_temperature", "double").alias("air_temperature"),
+    ).withColumn(MONTH, month_text("measured_at"))
+
+
+def daily_counts(readings: DataFrame) -> DataFrame:
+    """Per station and calendar day: distinct readings and temperature range."""
+    return readings.groupBy("station_name", F.to_date("measured_at").alias("day"), MONTH).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("air_temperature").alias("min_temp"),
+        F.max("air_temperature").alias("max_temp"),
+    )
 
 
 def daily_weather(
@@ -83,34 +102,38 @@ def daily_weather(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    readings_store: str | None = None,
 ) -> StreamingQuery:
     """Daily reading counts and temperature range per station from arriving readings.
 
-    Repeated readings are dropped by measurement_id and the day totals are kept as
-    streaming state, so a late reading still updates its own day; no watermark drops
-    data. State grows with the number of distinct readings and station-days, which
-    the feed bounds at one reading per station and hour. Updated days are merged
-    into the table at `target` by (station, day).
+    Each micro-batch is merged into a store of distinct readings partitioned by month
+    (`readings_store`, default `<target>_readings`); the months it touches are
+    deduplicated by measurement_id and their day rows recomputed and republished.
+    A late reading therefore still counts in its own day whatever its delay, repeats
+    count once, and no in-memory state grows with the stream: the work per batch
+    follows the months it touches. A replayed batch recomputes the same rows. Read the
+    result with `read_daily`.
     """
+    store = readings_store or f"{target.rstrip('/')}_readings"
     stream = _source(spark, input_dir, WEATHER, files_per_batch)
-    typed = stream.select(
-        "measurement_id",
-        "station_name",
-        parse_measured_at().alias("measured_at"),
-        parse_number("air_temperature", "double").alias("air_temperature"),
-    ).dropDuplicates(["measurement_id"])
-    daily = typed.groupBy("station_name", F.to_date("measured_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.min("air_temperature").alias("min_temp"),
-        F.max("air_temperature").alias("max_temp"),
-    )
 
-    def upsert_days(batch: DataFrame, _epoch: int) -> None:
-        if table_exists(spark, target):
-            current = spark.read.parquet(target)
-            kept = current.join(batch.select(*DAILY_KEY), list(DAILY_KEY), "left_anti")
-            publish(kept.unionByName(batch), target)
+    def merge_batch(batch: DataFrame, _epoch: int) -> None:
+        typed = _typed_readings(batch)
+        months = [r[0] for r in typed.select(MONTH).distinct().collect() if r[0] is not None]
+        if not months:
+            return
+        if table_exists(spark, store):
+            stored = spark.read.parquet(store).where(F.col(MONTH).isin(months))
+            merged = stored.select(*typed.columns).unionByName(typed)
         else:
-            publish(batch, target)
+            merged = typed
+        publish_partitions(merged.dropDuplicates(["measurement_id"]), store, MONTH, months)
+        touched = spark.read.parquet(store).where(F.col(MONTH).isin(months))
+        publish_partitions(daily_counts(touched), target, MONTH, months)
+
+    return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+
 
-    return _start(daily.writeStream.outputMode("update").foreachBatch(upsert_days), checkpoint, available_now)
+def read_daily(spark: SparkSession, target: str) -> DataFrame:
+    """The daily weather table without its month partition column."""
+    return spark.read.parquet(target).drop(MONTH)
