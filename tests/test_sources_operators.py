@@ -9,7 +9,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlake.operators import conform, current, incremental, reports, weather
 from marketlake.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, WEATHER
