@@ -85,10 +85,14 @@ def bronze_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/bronze/{table}"
 
 
+def land_frame(raw: DataFrame, name: str, root: str) -> WriteResult:
+    """Copy one raw commerce table, already read with its declared schema, into bronze."""
+    return publish(raw, bronze_path(root, SOURCES[name].bronze))
+
+
 def land_source(spark: SparkSession, source_dir: str, name: str, root: str) -> WriteResult:
-    """Copy one raw commerce table unchanged into bronze by full refresh."""
-    source = SOURCES[name]
-    return publish(read_source(spark, source_dir, name), bronze_path(root, source.bronze))
+    """Copy one raw commerce extract unchanged into bronze by full refresh."""
+    return land_frame(read_source(spark, source_dir, name), name, root)
 
 
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -157,19 +161,24 @@ def build_warehouse(
 
 def full_refresh(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | None,
     root: str,
     weather_feed: DataFrame | None = None,
     parallel: int = PARALLEL_WRITES,
+    raw: dict[str, DataFrame] | None = None,
 ) -> Report:
     """Land all nine sources into bronze, then rebuild silver and gold from bronze.
 
+    Sources are the extracts in `source_dir`, or the frames in `raw` (for example
+    tables read from the source database with `sources.jdbc.read_declared_table`).
     A weather landing failure is recorded in the report and logged; it does not stop
     the warehouse build. Every table is replaced, so a rerun gives the same contents.
     """
     report = Report()
 
     def land(name: str) -> Callable[[], WriteResult]:
+        if raw is not None:
+            return lambda: land_frame(raw[name], name, root)
         return lambda: land_source(spark, source_dir, name, root)
 
     def weather_landing() -> WriteResult:

@@ -16,6 +16,7 @@ T0 = "2018-01-10 10:00:00"
 
 
 def test_zip_default_and_text_cleaning(spark):
+    # Buyer rows made up for the test.
     df = frame(spark, CUSTOMERS, [
         {"customer_id": "a", "customer_zip_code_prefix": None, "customer_city": " são paulo ", "customer_state": " sp"},
         {"customer_id": "b", "customer_zip_code_prefix": "", "customer_city": "rio\t", "customer_state": "rj "},
