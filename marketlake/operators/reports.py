@@ -385,14 +385,18 @@ def distinct_buyers_by_month_approx(
 def order_value_quantiles_approx(
     orders: DataFrame, customers: DataFrame, items: DataFrame, accuracy: int = 10000
 ) -> DataFrame:
-    """Order count and approximate 50th, 90th and 99th percentile order value per buyer state."""
+    """Order count and approximate 50th, 90th and 99th percentile order value per buyer state.
+
+    An order's value is its current items' price + freight; orders without items are
+    left out, and so are items of unknown orders. A missing buyer gives state NULL.
+    """
     values = items_per_order(items).select("order_id", F.col("amount").cast("double").alias("value"))
     states = orders.select("order_id", "customer_id").join(
         customers.select("customer_id", "customer_state"), "customer_id", "left"
     )
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return (
-        values.join(states, "order_id", "left")
+        values.join(states, "order_id", "inner")
         .groupBy("customer_state")
         .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
         .select("customer_state", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

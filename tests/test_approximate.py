@@ -52,7 +52,7 @@ def test_order_value_quantiles_have_valid_ranks(spark, folder):
     got = reports.order_value_quantiles_approx(spark, _dir(folder)).collect()
     rows = duck(_dir(folder)).execute(silver_ctes() + """
         , v as (select order_id, cast(sum(price + freight_value) as double) as value from current_items group by 1)
-        select c.customer_state, v.value from v left join s_orders o on o.order_id = v.order_id
+        select c.customer_state, v.value from v join s_orders o on o.order_id = v.order_id
         left join s_customers c on c.customer_id = o.customer_id""").fetchall()
     by_state: dict = {}
     for state, value in rows:
