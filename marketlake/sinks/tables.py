@@ -61,6 +61,12 @@ class _Files:
             self.fs.delete(self.path(p), True)
 
 
+# Table and partition directories this process has published. When one of them is
+# replaced again in the same run (as a stream's micro-batches do), the replaced copy
+# is this run's own output and is removed instead of kept aside.
+_PUBLISHED_THIS_RUN: set[str] = set()
+
+
 def _split(path: str) -> tuple[str, str]:
     path = path.rstrip("/")
     parent, _, name = path.rpartition("/")
@@ -87,8 +93,13 @@ def _write_stage(df: DataFrame, stage: str, partition_by: list[str] | None, file
 
 
 def _swap_in(stage: str, target: str, files: _Files) -> None:
-    """Move a completed stage into place, moving any current contents aside first."""
+    """Move a completed stage into place, moving any current contents aside first.
+
+    Contents this run published itself are removed once replaced; anything older is
+    kept under `_superseded/`.
+    """
     parent, name = _split(target)
+    key = target.rstrip("/")
     aside = None
     if files.exists(target):
         files.mkdirs(f"{parent}/_superseded")
@@ -101,6 +112,9 @@ def _swap_in(stage: str, target: str, files: _Files) -> None:
             files.rename(aside, target)
         files.remove_own(stage)
         raise
+    if aside is not None and key in _PUBLISHED_THIS_RUN:
+        files.remove_own(aside)
+    _PUBLISHED_THIS_RUN.add(key)
 
 
 def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> WriteResult:

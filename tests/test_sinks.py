@@ -108,3 +108,14 @@ def test_key_paths(spark, scratch):
     tables.write_by_key(_keys(spark, ["a"]), scratch, ["warehouse", "gold", "dim"])
     tables.write_by_key(_keys(spark, ["a"]), scratch, ["warehouse", "gold", "dim"])
     assert tables.read_by_key(spark, scratch, ["warehouse", "gold", "dim"]).count() == 1
+
+
+def test_replacing_own_output_keeps_no_copy_but_older_contents_are_kept(spark, scratch):
+    folder = f"{scratch}/retention"
+    # A table written outside this run's publishes, made up for the test.
+    _keys(spark, ["old"]).write.parquet(f"{folder}/t")
+    tables.publish(_keys(spark, ["x"]), f"{folder}/t")
+    tables.publish(_keys(spark, ["y"]), f"{folder}/t")
+    tables.publish(_keys(spark, ["z"]), f"{folder}/t")
+    assert len(os.listdir(f"{folder}/_superseded")) == 1
+    assert [r.k for r in spark.read.parquet(f"{folder}/t").collect()] == ["z"]
