@@ -59,3 +59,17 @@ def test_upsert_is_delete_then_insert_and_idempotent(spark, scratch, target_rows
     if all(k is not None for k, *_ in batch_rows):
         tables.upsert(spark, target, batch, ["k", "n"])
         assert Counter(tuple(r) for r in spark.read.parquet(target).collect()) == want
+
+
+def test_every_fact_time_is_in_the_time_dimension(spark):
+    import os
+
+    from marketlake.plans import models
+    from marketlake.schemas import ORDER_TIME_COLUMNS
+
+    source = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01"
+    fact = models.fact_orders(spark, source)
+    instants = models.dim_time(spark, source).select("timestamp")
+    for column in ORDER_TIME_COLUMNS:
+        times = fact.select(fact[column].alias("timestamp")).where("timestamp is not null")
+        assert times.join(instants, "timestamp", "left_anti").count() == 0, column
