@@ -184,3 +184,17 @@ def test_fact_refresh_rewrites_only_affected_months(spark, scratch):
     assert _files(f"{folder}/purchase_month=2018-01") == january
     got = sorted(r.order_id for r in incremental.read_fact(spark, folder).collect())
     assert got == ["feb", "feb", "jan"]
+
+
+def test_records_feed_reads_saved_json_array_pages(spark, scratch):
+    folder = f"{scratch}/feed-pages"
+    os.makedirs(folder, exist_ok=True)
+    # Made-up readings for the test, saved as two response pages.
+    pages = [[{"station_name": "s", "measurement_timestamp": f"2017-02-01T0{h}:00:00.000",
+               "measurement_id": f"p{page}h{h}"} for h in range(3)] for page in range(2)]
+    for i, page in enumerate(pages):
+        with open(f"{folder}/page-{i:03d}.json", "w") as fh:
+            json.dump(page, fh)
+    df = records_feed.read_records(spark, folder, "s", "2017-02-01T00:00:00", "2017-02-01T02:00:00", slices=2)
+    assert sorted(r.measurement_id for r in df.collect()) == sorted(
+        f"p{page}h{h}" for page in range(2) for h in range(3))
