@@ -121,7 +121,8 @@ def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -
     """Replace the table at `target` with `df`, all or nothing, through a unique stage.
 
     The batch may itself read from `target`: the stage is complete before the old
-    directory is touched, so no data is lost. Readers see the old rows or the new.
+    directory is touched, so no data is lost. A reader sees the old rows or the new,
+    never a mix; between the two renames of the swap the table is briefly absent.
     """
     spark = df.sparkSession
     files = _Files(spark, target)
