@@ -225,27 +225,33 @@ def _month_index(month_start: F.Column) -> F.Column:
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Active persons per first-purchase month and months since that month."""
+    """Active persons per first-purchase month and months since that month.
+
+    Orders are first reduced to distinct (person, month) pairs with partial
+    aggregation, so each person keeps at most one row per calendar month; the
+    person's first month is then a window over those few rows, and a cohort's size is
+    its count at month 0 (every person is active in their own cohort month).
+    """
     active = (
         orders_by_person(orders, customers)
         .where(F.col("order_purchase_timestamp").isNotNull())
         .select("customer_unique_id", _month_index(F.col("order_purchase_timestamp")).alias("m"))
         .distinct()
     )
-    first = active.groupBy("customer_unique_id").agg(F.min("m").alias("cohort"))
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cohort = F.min("m").over(Window.partitionBy("customer_unique_id"))
     counted = (
-        active.join(first, "customer_unique_id")
+        active.withColumn("cohort", cohort)
         .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))
         .agg(F.count(F.lit(1)).alias("buyers"))
     )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
     year = F.floor((F.col("cohort") - 1) / 12)
     month = F.col("cohort") - year * 12
-    return counted.join(sizes, "cohort").select(
+    return counted.select(
         F.format_string("%04d-%02d", year.cast("int"), month.cast("int")).alias("cohort_month"),
         F.col("months_since").cast("int").alias("months_since"),
         "buyers",
-        "cohort_size",
+        size.alias("cohort_size"),
     )
 
 
