@@ -377,7 +377,10 @@ def distinct_buyers_by_month_approx(
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"),
     )
-    small_months = approx.where(F.col("estimate") < exact_below).select("month")
+    # At most one row per calendar month, so broadcasting it is bounded by the span of
+    # the data, not its volume; the filter then runs map-side and the distinct pairs
+    # are reduced before any shuffle.
+    small_months = F.broadcast(approx.where(F.col("estimate") < exact_below).select("month"))
     exact = (
         base.join(small_months, "month", "left_semi")
         .groupBy("month")
