@@ -112,13 +112,18 @@ def land_weather(
     """Land one station's readings in [start, end] from the records feed, capped.
 
     `feed` is the feed's records as text columns; a feed reader fetches the window in
-    slices, and the exact window is applied again here. Only when more rows qualify
-    than the cap are the earliest `cap` kept (ordered by time, then measurement_id).
+    slices, and the exact window is applied again here. The feed is read once: the
+    window is published, and only when more rows qualified than the cap is the table
+    republished from its stored rows with the earliest `cap` (ordered by time, then
+    measurement_id).
     """
+    target = bronze_path(root, WEATHER_SOURCE.bronze)
     window = weather.station_window(feed, station, start, end).select(*WEATHER_SOURCE.schema.names)
-    if window.count() > cap:
-        window = weather.cap_earliest(window, cap)
-    return publish(window, bronze_path(root, WEATHER_SOURCE.bronze))
+    result = publish(window, target)
+    if result.rows > cap:
+        stored = feed.sparkSession.read.parquet(target)
+        result = publish(weather.cap_earliest(stored, cap), target)
+    return result
 
 
 def build_warehouse(

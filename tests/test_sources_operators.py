@@ -198,3 +198,21 @@ def test_records_feed_reads_saved_json_array_pages(spark, scratch):
     df = records_feed.read_records(spark, folder, "s", "2017-02-01T00:00:00", "2017-02-01T02:00:00", slices=2)
     assert sorted(r.measurement_id for r in df.collect()) == sorted(
         f"p{page}h{h}" for page in range(2) for h in range(3))
+
+
+def test_weather_landing_caps_to_earliest_rows(spark, scratch):
+    from marketlake.plans import jobs
+
+    # Made-up readings for the test: one station, five hours, one repeat.
+    rows = [{"station_name": "s", "measurement_timestamp": f"2017-01-01T0{h}:00:00.000", "measurement_id": f"m{h}"}
+            for h in (4, 0, 3, 1, 2)]
+    rows.append(dict(rows[1]))
+    feed = frame(spark, WEATHER, rows)
+    root = f"{scratch}/cap"
+    result = jobs.land_weather(spark, feed, root, station="s", start="2017-01-01T00:00:00",
+                               end="2017-01-01T23:00:00", cap=3)
+    got = sorted(r.measurement_id for r in jobs.read_bronze(spark, root, "weather").collect())
+    assert result.rows == 3 and got == ["m0", "m0", "m1"]
+    uncapped = jobs.land_weather(spark, feed, f"{scratch}/nocap", station="s", start="2017-01-01T00:00:00",
+                                 end="2017-01-01T23:00:00", cap=100)
+    assert uncapped.rows == 6
