@@ -94,9 +94,26 @@ def seconds_with_fraction(ts: str | Column) -> Column:
     return F.extract(F.lit("SECOND"), col(ts)).cast(T.DecimalType(8, 6))
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, as a wall-clock count.
+
+    Built from the calendar date and the time of day, which never involve the session
+    time zone; Spark's `timestamp_diff` does, for instants that fall into a daylight
+    saving gap of that zone.
+    """
+    ts = col(ts)
+    seconds = F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + seconds.cast("long")
+    )
+
+
 def days_between(later: str | Column, earlier: str | Column) -> Column:
     """Difference of two zone-less times in days, fractions included (seconds / 86400)."""
-    return F.timestamp_diff("MICROSECOND", col(earlier), col(later)) / F.lit(86_400_000_000.0)
+    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(86_400_000_000.0)
 
 
 def late_days(delivered: str | Column, estimated: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import days_between, late_days, month_text, strip_spaces
+from ..functions.columns import days_between, epoch_micros, late_days, month_text, strip_spaces
 
 MONEY_TOTAL = "decimal(20,2)"
 
@@ -336,12 +336,11 @@ def buyer_profile_by_person(customers: DataFrame, orders: DataFrame) -> DataFram
     customer_id. `min_by` is a partial aggregate, so a person with a huge number of
     records is reduced map-side instead of being gathered into one task.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     latest = orders.groupBy("customer_id").agg(F.max("order_purchase_timestamp").alias("latest"))
     records = customers.where(F.col("customer_unique_id").isNotNull()).join(latest, "customer_id", "left")
     rank = F.struct(
         F.col("latest").isNull().alias("no_purchase"),
-        (-F.timestamp_diff("MICROSECOND", epoch, F.col("latest"))).alias("newest_first"),
+        (-epoch_micros("latest")).alias("newest_first"),
         F.col("customer_id").alias("id"),
     )
     record = F.struct("customer_id", "customer_zip_code_prefix", "customer_city", "customer_state")
