@@ -8,18 +8,18 @@ import pytest
 
 from marketlake.operators import silver
 from marketlake.operators.reference import reference_sql
-from marketlake.plans import models, reports
+from marketlake.plans import checks, landing, models, reports, storage
 from marketlake.schemas import ORDER_ITEMS, ORDERS
 
 from .conftest import assert_same_rows, duck
 from .helpers import frame
 
-ZONE_SENSITIVE = [
-    (models, "silver_orders"), (models, "dim_time"), (models, "fact_orders"),
-    (reports, "monthly_revenue"), (reports, "late_deliveries"), (reports, "delivery_performance_by_state"),
-    (reports, "cohort_retention"), (reports, "order_status_funnel"), (reports, "weather_daily_summary"),
-    (reports, "weather_reading_gaps"), (reports, "review_answer_delay"),
-]
+PLAN_MODULES = (models, checks, reports, landing, storage)
+STATEMENTS = reference_sql()
+
+
+def _plan(name):
+    return next(getattr(m, name) for m in PLAN_MODULES if hasattr(m, name))
 
 
 @pytest.fixture
@@ -38,11 +38,11 @@ def ansi_off(spark):
     spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
-@pytest.mark.parametrize("module,name", ZONE_SENSITIVE, ids=[n for _m, n in ZONE_SENSITIVE])
-def test_same_rows_in_another_session_zone(sao_paulo, module, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_same_rows_in_another_session_zone(sao_paulo, name):
     source = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01"
-    df = getattr(module, name)(sao_paulo, source)
-    assert_same_rows(df.collect(), duck(source).execute(reference_sql()[name]).fetchall(), name)
+    df = _plan(name)(sao_paulo, source)
+    assert_same_rows(df.collect(), duck(source).execute(STATEMENTS[name]).fetchall(), name)
 
 
 def test_bad_text_still_fails_with_ansi_off(ansi_off):
