@@ -61,7 +61,8 @@ _TOTALS = """
 , paid as (select order_id, sum(payment_value) as total_payment from s_payments group by order_id)
 """
 CHECK_PAYMENTS_MATCH_ITEMS_SQL = silver_ctes() + _TOTALS + """
-select a.order_id, a.total_amount, p.total_payment
+select a.order_id, cast(a.total_amount as decimal(21,2)) as total_amount,
+       cast(p.total_payment as decimal(20,2)) as total_payment
 from amount a join paid p on a.order_id = p.order_id
 where abs(a.total_amount - p.total_payment) > 0.01
 """

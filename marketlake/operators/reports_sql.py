@@ -222,7 +222,7 @@ select seller_id,
        count(*) filter (where carrier is not null and approved is not null) as dispatched_orders,
        avg(case when carrier is not null and approved is not null
                 then (epoch_us(carrier) - epoch_us(approved)) / 3600000000.0 end) as avg_dispatch_hours,
-       sum(late_items) as late_items
+       cast(sum(late_items) as bigint) as late_items
 from so group by 1
 """
 
