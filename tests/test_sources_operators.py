@@ -216,3 +216,12 @@ def test_weather_landing_caps_to_earliest_rows(spark, scratch):
     uncapped = jobs.land_weather(spark, feed, f"{scratch}/nocap", station="s", start="2017-01-01T00:00:00",
                                  end="2017-01-01T23:00:00", cap=100)
     assert uncapped.rows == 6
+
+
+def test_records_feed_ships_its_reader_to_workers(spark, scratch):
+    from pyspark import cloudpickle
+
+    folder = f"{scratch}/feed-empty"
+    os.makedirs(folder, exist_ok=True)
+    records_feed.read_records(spark, folder, "s", "2017-01-01T00:00:00", "2017-01-02T00:00:00").collect()
+    assert records_feed.__name__ in cloudpickle.list_registry_pickle_by_value()
