@@ -65,3 +65,10 @@ def test_day_differences_across_a_daylight_saving_gap(sao_paulo):
     row = df.select(days_between("b", "a").alias("d"), epoch_micros("a").alias("m")).first()
     assert row.d == pytest.approx(1 + 0.5 / 86400)
     assert row.m == 1508025600 * 1_000_000
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_same_rows_with_ansi_off(ansi_off, name):
+    source = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01"
+    df = _plan(name)(ansi_off, source)
+    assert_same_rows(df.collect(), duck(source).execute(STATEMENTS[name]).fetchall(), name)
