@@ -479,3 +479,40 @@ def payment_mismatch_by_month(orders: DataFrame, items: DataFrame, payments: Dat
         .agg(F.count(F.lit(1)).alias("compared_orders"), F.count_if(mismatch).alias("mismatched_orders"))
         .withColumn("mismatch_share", (F.col("mismatched_orders") / F.col("compared_orders")).cast("double"))
     )
+
+
+def delivery_stage_times_by_month(orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders, and mean hours of each delivery stage (purchase to
+    approval, approval to carrier hand-over, hand-over to delivery), each over the
+    orders that reached both ends of the stage; out-of-order times count as negative."""
+    def hours(later: str, earlier: str) -> F.Column:
+        return days_between(later, earlier) * F.lit(24.0)
+
+    return (
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy(month_text("order_purchase_timestamp").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg(hours("order_approved_at", "order_purchase_timestamp")).alias("avg_approval_hours"),
+            F.avg(hours("order_delivered_carrier_date", "order_approved_at")).alias("avg_handover_hours"),
+            F.avg(hours("order_delivered_customer_date", "order_delivered_carrier_date")).alias("avg_transit_hours"),
+        )
+    )
+
+
+def untranslated_categories(products: DataFrame, categories: DataFrame, items: DataFrame) -> DataFrame:
+    """Product categories with no English name in the translation list, with the number
+    of products in each and of current item rows selling them."""
+    per_product = (
+        items.withColumn("product_id", strip_spaces("product_id"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("items"))
+    )
+    missing = products.where(F.col("product_category_name").isNotNull()).join(
+        categories.select("product_category_name"), "product_category_name", "left_anti"
+    )
+    return (
+        missing.join(per_product, "product_id", "left")
+        .groupBy("product_category_name")
+        .agg(F.count(F.lit(1)).alias("products"), F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("items"))
+    )

@@ -236,3 +236,24 @@ select strftime(o.order_purchase_timestamp, '%Y-%m') as month, count(*) as compa
 from amount a join paid p on a.order_id = p.order_id join s_orders o on o.order_id = a.order_id
 group by 1
 """
+
+_HOURS = "(epoch_us({later}) - epoch_us({earlier})) / 3600000000.0"
+
+DELIVERY_STAGE_TIMES_BY_MONTH_SQL = silver_ctes() + f"""
+select strftime(order_purchase_timestamp, '%Y-%m') as month, count(*) as orders,
+       avg({_HOURS.format(later='order_approved_at', earlier='order_purchase_timestamp')}) as avg_approval_hours,
+       avg({_HOURS.format(later='order_delivered_carrier_date', earlier='order_approved_at')}) as avg_handover_hours,
+       avg({_HOURS.format(later='order_delivered_customer_date', earlier='order_delivered_carrier_date')})
+         as avg_transit_hours
+from s_orders where order_purchase_timestamp is not null
+group by 1
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = silver_ctes() + """
+, per_product as (select trim(product_id, ' ') as product_id, count(*) as items from current_items group by 1)
+select p.product_category_name, count(*) as products, cast(coalesce(sum(x.items), 0) as bigint) as items
+from s_products p left join per_product x on x.product_id = p.product_id
+where p.product_category_name is not null
+  and not exists (select 1 from s_categories c where c.product_category_name = p.product_category_name)
+group by 1
+"""

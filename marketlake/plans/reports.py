@@ -122,3 +122,12 @@ def seller_dispatch_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_mismatch_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return reports.payment_mismatch_by_month(i.orders, i.order_items, i.order_payments)
+
+
+def delivery_stage_times_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delivery_stage_times_by_month(Inputs(spark, source_dir).orders)
+
+
+def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reports.untranslated_categories(i.products, i.categories, i.current_items)
