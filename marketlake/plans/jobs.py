@@ -55,7 +55,7 @@ class Report:
 
 # Independent tables published at once. Small tables leave most executor cores idle
 # in a single job; concurrent jobs share the cluster under Spark's scheduler.
-PARALLEL_WRITES = 8
+PARALLEL_WRITES = 4
 
 
 def run_writes(
