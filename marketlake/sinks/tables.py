@@ -134,36 +134,6 @@ def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -
     return WriteResult(target, rows)
 
 
-def publish_folder(parts: dict[str, DataFrame], target: str) -> dict[str, int]:
-    """Replace the folder `target` holding several tables (`<target>/<part>`) at once.
-
-    All parts are written into one stage, which is then swapped in as a whole, so
-    readers never see one part updated without the others.
-    """
-    first = next(iter(parts.values()))
-    files = _Files(first.sparkSession, target)
-    parent, name = _split(target)
-    files.mkdirs(parent)
-    stage = f"{parent}/_stage-{name}-{uuid.uuid4().hex}"
-    rows = {}
-    try:
-        for part, df in parts.items():
-            rows[part] = _write_stage(df, f"{stage}/{part}", None, files)
-    except BaseException:
-        files.remove_own(stage)
-        raise
-    _swap_in(stage, target, files)
-    return rows
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a published table; a missing path raises."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if schema is not None and not table_exists(spark, path):
-        raise FileNotFoundError(path)
-    return reader.parquet(path)
-
-
 class ColumnMismatch(ValueError):
     """A batch's columns or types differ from the target's."""
 
