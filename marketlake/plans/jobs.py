@@ -96,10 +96,17 @@ def land_source(spark: SparkSession, source_dir: str, name: str, root: str) -> W
 
 
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A bronze table, checked against its declared schema."""
     source = WEATHER_SOURCE if name == "weather" else SOURCES[name]
     return read_declared_parquet(spark, bronze_path(root, source.bronze), source.schema, source.bronze)
 
 
+def _read_written(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Read back a table this job has just written from `df`: its schema is known, so
+    no file footers need inspecting."""
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def land_weather(
     spark: SparkSession,
     feed: DataFrame,
@@ -142,11 +149,13 @@ def build_warehouse(
     report = report or Report()
     base = root.rstrip("/")
 
+    models_of = {name: silver.SILVER_MODELS[name](bronze[name]) for name in silver.SILVER_MODELS}
+
     def silver_write(name: str) -> Callable[[], WriteResult]:
-        return lambda: publish(silver.SILVER_MODELS[name](bronze[name]), f"{base}/silver/silver_{name}")
+        return lambda: publish(models_of[name], f"{base}/silver/silver_{name}")
 
     run_writes([("silver", f"silver_{n}", silver_write(n)) for n in silver.SILVER_MODELS], report, parallel)
-    stored = {name: spark.read.parquet(f"{base}/silver/silver_{name}") for name in silver.SILVER_MODELS}
+    stored = {name: _read_written(spark, f"{base}/silver/silver_{name}", df) for name, df in models_of.items()}
     models = {
         "dim_customer": lambda: gold.dim_customer(stored["customers"]),
         "dim_seller": lambda: gold.dim_seller(stored["sellers"]),
@@ -202,5 +211,6 @@ def full_refresh(
         except Exception as err:
             log.error("weather landing failed: %s", err)
             report.failures[WEATHER_SOURCE.bronze] = str(err)
-    bronze = {name: read_bronze(spark, root, name) for name in SOURCES}
+    bronze = {name: spark.read.schema(SOURCES[name].schema).parquet(bronze_path(root, SOURCES[name].bronze))
+              for name in SOURCES}
     return build_warehouse(spark, bronze, root, report, parallel)
