@@ -82,6 +82,7 @@ def run_writes(
 
 
 def bronze_path(root: str, table: str) -> str:
+    """Folder of a bronze table under a warehouse root."""
     return f"{root.rstrip('/')}/bronze/{table}"
 
 

@@ -21,34 +21,42 @@ def _land(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def land_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer extract copied unchanged into bronze_customers; returns the stored table."""
     return _land(spark, source_dir, "customers")
 
 
 def land_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller extract copied unchanged into bronze_sellers; returns the stored table."""
     return _land(spark, source_dir, "sellers")
 
 
 def land_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product extract, misspelt column names kept, copied into bronze_products."""
     return _land(spark, source_dir, "products")
 
 
 def land_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category translation list copied unchanged into bronze_categories."""
     return _land(spark, source_dir, "categories")
 
 
 def land_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order extract, milestone times still text, copied into bronze_orders."""
     return _land(spark, source_dir, "orders")
 
 
 def land_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item extract with its audit times, every version and repeat, copied into bronze_order_items."""
     return _land(spark, source_dir, "order_items")
 
 
 def land_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment extract, repeats kept, copied into bronze_order_payments."""
     return _land(spark, source_dir, "order_payments")
 
 
 def land_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review extract, texts and times unchanged, copied into bronze_order_reviews."""
     return _land(spark, source_dir, "order_reviews")
 
 

@@ -14,12 +14,14 @@ PAYMENT_SUBSET = ["payment_value", "order_id", "payment_type"]
 
 
 def sink_column_subset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments written with only the listed columns, in the listed order; read back."""
     target = new_run_root(spark, "subset") + "/payments_subset"
     write_columns(read_source(spark, source_dir, "order_payments"), PAYMENT_SUBSET, target)
     return spark.read.parquet(target)
 
 
 def sink_parquet_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension stored under its asset key and read back from that path."""
     root = new_run_root(spark, "by-key")
     key = ["warehouse", "gold", "dim_product"]
     write_by_key(Inputs(spark, source_dir).dim_product, root, key)
