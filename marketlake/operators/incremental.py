@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import month_text
 from ..schemas import ITEM_KEY
-from ..sinks.tables import publish, publish_partitions, table_exists
+from ..sinks.tables import WriteResult, publish, publish_partitions, table_exists
 from . import gold
 from .current import latest_per_key
 
@@ -96,10 +96,11 @@ def read_high_water_mark(spark: SparkSession, target: str):
     return None if row is None else row[0]
 
 
-def store_fact(fact: DataFrame, folder: str) -> None:
-    """Store the order fact partitioned by purchase month ('YYYY-MM')."""
-    publish(fact.withColumn(FACT_PARTITION, month_text("order_purchase_timestamp")), folder,
-            partition_by=[FACT_PARTITION])
+def store_fact(fact: DataFrame, folder: str) -> WriteResult:
+    """Store the order fact partitioned by purchase month ('YYYY-MM'), so month queries
+    prune and a refresh rewrites only the months it touches."""
+    return publish(fact.withColumn(FACT_PARTITION, month_text("order_purchase_timestamp")), folder,
+                   partition_by=[FACT_PARTITION])
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,3 +225,25 @@ def test_records_feed_ships_its_reader_to_workers(spark, scratch):
     os.makedirs(folder, exist_ok=True)
     records_feed.read_records(spark, folder, "s", "2017-01-01T00:00:00", "2017-01-02T00:00:00").collect()
     assert records_feed.__name__ in cloudpickle.list_registry_pickle_by_value()
+
+
+def test_warehouse_fact_can_be_refreshed_in_place(spark, scratch):
+    from marketlake.operators import silver
+    from marketlake.plans import jobs
+    from marketlake.sources.files import read_source
+
+    source = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.001"
+    root = f"{scratch}/wh-refresh"
+    raw = {name: read_source(spark, source, name) for name in jobs.SOURCES}
+    report = jobs.build_warehouse(spark, raw, root)
+    fact_rows = dict(((t, n) for _l, t, n in report.written))["fact_orders"]
+    folder = f"{root}/gold/fact_orders"
+    assert incremental.read_fact(spark, folder).count() == fact_rows
+    items = silver.silver_order_items(raw["order_items"])
+    before = sorted(tuple(r) for r in incremental.read_fact(spark, folder).collect())
+    # Items of a few orders arrive again: their fact rows are recomputed unchanged.
+    arriving = items.join(items.select("order_id").distinct().orderBy("order_id").limit(5), "order_id", "left_semi")
+    months = incremental.refresh_fact_orders(
+        spark, folder, arriving, silver.silver_orders(raw["orders"]), items,
+        silver.silver_order_payments(raw["order_payments"]), silver.silver_order_reviews(raw["order_reviews"]))
+    assert months and sorted(tuple(r) for r in incremental.read_fact(spark, folder).collect()) == before
