@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 import os
 import random
 
@@ -240,10 +241,10 @@ def test_warehouse_fact_can_be_refreshed_in_place(spark, scratch):
     folder = f"{root}/gold/fact_orders"
     assert incremental.read_fact(spark, folder).count() == fact_rows
     items = silver.silver_order_items(raw["order_items"])
-    before = sorted(tuple(r) for r in incremental.read_fact(spark, folder).collect())
+    before = Counter(tuple(r) for r in incremental.read_fact(spark, folder).collect())
     # Items of a few orders arrive again: their fact rows are recomputed unchanged.
     arriving = items.join(items.select("order_id").distinct().orderBy("order_id").limit(5), "order_id", "left_semi")
     months = incremental.refresh_fact_orders(
         spark, folder, arriving, silver.silver_orders(raw["orders"]), items,
         silver.silver_order_payments(raw["order_payments"]), silver.silver_order_reviews(raw["order_reviews"]))
-    assert months and sorted(tuple(r) for r in incremental.read_fact(spark, folder).collect()) == before
+    assert months and Counter(tuple(r) for r in incremental.read_fact(spark, folder).collect()) == before
