@@ -1,7 +1,8 @@
 """Incremental maintenance: merge changed items by key, refresh affected fact orders.
 
 Targets are stored partitioned so that a run rewrites only what it touches: current
-items by a hash bucket of the item key, the order fact by purchase month. A run
+items by a hash bucket of the item key (small batches touch few buckets), the order
+fact by purchase month (late changes touch few months). A run
 reads the touched partitions, merges, stages the result and moves the new
 partitions into place. Merges are idempotent (newest version wins; an order's fact
 rows are recomputed whole), so a rerun after a stop completes the work without loss
@@ -22,7 +23,10 @@ from .current import latest_per_key
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampNTZType())])
 BUCKET = "key_bucket"
-BUCKETS = 64
+# Key buckets of a current-items table. A batch rewrites the buckets its keys fall
+# into: a batch with fewer changed keys than buckets rewrites only part of the table,
+# a larger one usually all of it. Keep the same count for the life of a table.
+BUCKETS = 16
 FACT_PARTITION = "purchase_month"
 
 
@@ -60,7 +64,7 @@ def merge_latest_into(
     else:
         current = spark.createDataFrame([], batch.schema)
     merged = merge_latest(current.select(*batch.columns), batch, key, order_col)
-    publish_partitions(merged, folder, BUCKET, [str(b) for b in touched])
+    publish_partitions(rebalanced(merged, BUCKET), folder, BUCKET, [str(b) for b in touched])
     return touched
 
 
@@ -96,11 +100,25 @@ def read_high_water_mark(spark: SparkSession, target: str):
     return None if row is None else row[0]
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Rows grouped by the partition column before a partitioned write.
+
+    The `rebalance` hint shuffles by `column` and lets adaptive execution split an
+    oversized partition (a busy month or bucket) across several tasks and merge small
+    ones, so each write task covers few partition values and files stay few and of a
+    sensible size instead of one per task and value.
+    """
+    return df.hint("rebalance", column)
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    return rebalanced(fact.withColumn(FACT_PARTITION, month_text("order_purchase_timestamp")), FACT_PARTITION)
+
+
 def store_fact(fact: DataFrame, folder: str) -> WriteResult:
     """Store the order fact partitioned by purchase month ('YYYY-MM'), so month queries
     prune and a refresh rewrites only the months it touches."""
-    return publish(fact.withColumn(FACT_PARTITION, month_text("order_purchase_timestamp")), folder,
-                   partition_by=[FACT_PARTITION])
+    return publish(_by_month(fact), folder, partition_by=[FACT_PARTITION])
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +154,8 @@ def refresh_fact_orders(
         payments.join(affected, "order_id", "left_semi"),
         reviews.join(affected, "order_id", "left_semi"),
     ).withColumn(FACT_PARTITION, month_text("order_purchase_timestamp"))
-    publish_partitions(kept.unionByName(recomputed), folder, FACT_PARTITION, months)
+    merged = rebalanced(kept.unionByName(recomputed), FACT_PARTITION)
+    publish_partitions(merged, folder, FACT_PARTITION, months)
     return months
 
 
