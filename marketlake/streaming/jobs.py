@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.incremental import merge_latest_into
+from ..operators.incremental import merge_latest_into, rebalanced
 from ..functions.columns import month_text
 from ..operators.weather import parse_measured_at, parse_number
 from ..schemas import ITEM_KEY, ORDER_ITEMS, WEATHER
@@ -127,9 +127,9 @@ def daily_weather(
             merged = stored.select(*typed.columns).unionByName(typed)
         else:
             merged = typed
-        publish_partitions(merged.dropDuplicates(["measurement_id"]), store, MONTH, months)
+        publish_partitions(rebalanced(merged.dropDuplicates(["measurement_id"]), MONTH), store, MONTH, months)
         touched = spark.read.parquet(store).where(F.col(MONTH).isin(months))
-        publish_partitions(daily_counts(touched), target, MONTH, months)
+        publish_partitions(rebalanced(daily_counts(touched), MONTH), target, MONTH, months)
 
     return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
