@@ -156,9 +156,24 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: list[str])
     current = spark.read.parquet(target)
     _require_same_columns(current, batch)
     batch = batch.select(*current.columns)
-    batch_keys = batch.select(*keys).distinct()
-    kept = current.join(batch_keys, keys, "left_anti")
-    return publish(kept.unionByName(batch), target)
+    return publish(without_keys(current, batch, keys).unionByName(batch), target)
+
+
+def without_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows whose key matches no batch row on all key columns; NULL never matches.
+
+    The batch keys are deduplicated before the anti-join, so a key repeated in the
+    batch costs one row in the shuffle."""
+    return target.join(batch.select(*keys).distinct(), keys, "left_anti")
+
+
+def append(spark: SparkSession, target: str, batch: DataFrame) -> WriteResult:
+    """Add the batch to the table, repeats kept, all or nothing through a stage.
+
+    Columns are matched by name; a batch whose columns differ is an error."""
+    current = spark.read.parquet(target)
+    _require_same_columns(current, batch)
+    return publish(current.unionByName(batch.select(*current.columns)), target)
 
 
 def overwrite_partition(spark: SparkSession, folder: str, column: str, key: str, batch: DataFrame) -> WriteResult:

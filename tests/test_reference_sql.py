@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from marketlake.operators.reference import reference_sql
-from marketlake.plans import checks, landing, models, reports, storage
+from marketlake.plans import checks, landing, models, operations, reports, storage
 
 from .conftest import assert_same_rows, duck
 
-PLAN_MODULES = (models, checks, reports, landing, storage)
+PLAN_MODULES = (models, checks, reports, landing, storage, operations)
 STATEMENTS = reference_sql()
 
 

@@ -8,13 +8,13 @@ import pytest
 
 from marketlake.operators import silver
 from marketlake.operators.reference import reference_sql
-from marketlake.plans import checks, landing, models, reports, storage
+from marketlake.plans import checks, landing, models, operations, reports, storage
 from marketlake.schemas import ORDER_ITEMS, ORDERS
 
 from .conftest import assert_same_rows, duck
 from .helpers import frame
 
-PLAN_MODULES = (models, checks, reports, landing, storage)
+PLAN_MODULES = (models, checks, reports, landing, storage, operations)
 STATEMENTS = reference_sql()
 
 
