@@ -248,3 +248,31 @@ def test_warehouse_fact_can_be_refreshed_in_place(spark, scratch):
         spark, folder, arriving, silver.silver_orders(raw["orders"]), items,
         silver.silver_order_payments(raw["order_payments"]), silver.silver_order_reviews(raw["order_reviews"]))
     assert months and Counter(tuple(r) for r in incremental.read_fact(spark, folder).collect()) == before
+
+
+def test_http_transport_retries_transient_failures(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    calls = []
+
+    class Reply(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout):
+        calls.append(request.full_url)
+        if len(calls) < 3:
+            raise urllib.error.URLError("connection reset")
+        return Reply(b"[]")
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(records_feed.time, "sleep", lambda s: None)
+    transport = records_feed.HttpTransport("https://feed.invalid/resource.json")
+    part = records_feed.time_slices("2017-01-01T00:00:00", "2017-01-02T00:00:00", 1)[0]
+    assert transport.page("O'Hare", part, 10, 0) == []
+    assert len(calls) == 3 and "O%27%27Hare" in calls[0]
