@@ -135,6 +135,33 @@ def land_weather(
     return result
 
 
+def _silver_path(base: str, name: str) -> str:
+    return f"{base}/silver/silver_{name}"
+
+
+def _build_gold(
+    spark: SparkSession, stored: dict[str, DataFrame], base: str, report: Report, parallel: int
+) -> Report:
+    """Build the five dimensions and the fact from stored silver tables."""
+    models = {
+        "dim_customer": lambda: gold.dim_customer(stored["customers"]),
+        "dim_seller": lambda: gold.dim_seller(stored["sellers"]),
+        "dim_product": lambda: gold.dim_product(stored["products"], stored["categories"]),
+        "dim_payment": lambda: gold.dim_payment(stored["order_payments"]),
+        "dim_time": lambda: gold.dim_time(stored["orders"]),
+        "fact_orders": lambda: gold.fact_orders(
+            stored["orders"], stored["order_items"], stored["order_payments"], stored["order_reviews"]
+        ),
+    }
+
+    def gold_write(table: str) -> Callable[[], WriteResult]:
+        if table == "fact_orders":
+            return lambda: store_fact(models[table](), f"{base}/gold/{table}")
+        return lambda: publish(models[table](), f"{base}/gold/{table}")
+
+    return run_writes([("gold", t, gold_write(t)) for t in models], report, parallel)
+
+
 def build_warehouse(
     spark: SparkSession,
     bronze: dict[str, DataFrame],
@@ -147,36 +174,19 @@ def build_warehouse(
     Tables are stored under `<root>/silver/<name>` and `<root>/gold/<name>`; gold is
     built from the stored silver tables. The fact is stored partitioned by purchase
     month (read it with `operators.incremental.read_fact`), the layout the incremental
-    refresh maintains. Any model error raises; tables already
-    replaced stay replaced. No checks run here.
+    refresh maintains. Any model error raises; tables already replaced stay replaced.
+    No checks run here.
     """
     report = report or Report()
     base = root.rstrip("/")
-
     models_of = {name: silver.SILVER_MODELS[name](bronze[name]) for name in silver.SILVER_MODELS}
 
     def silver_write(name: str) -> Callable[[], WriteResult]:
-        return lambda: publish(models_of[name], f"{base}/silver/silver_{name}")
+        return lambda: publish(models_of[name], _silver_path(base, name))
 
     run_writes([("silver", f"silver_{n}", silver_write(n)) for n in silver.SILVER_MODELS], report, parallel)
-    stored = {name: _read_written(spark, f"{base}/silver/silver_{name}", df) for name, df in models_of.items()}
-    models = {
-        "dim_customer": lambda: gold.dim_customer(stored["customers"]),
-        "dim_seller": lambda: gold.dim_seller(stored["sellers"]),
-        "dim_product": lambda: gold.dim_product(stored["products"], stored["categories"]),
-        "dim_payment": lambda: gold.dim_payment(stored["order_payments"]),
-        "dim_time": lambda: gold.dim_time(stored["orders"]),
-        "fact_orders": lambda: gold.fact_orders(
-            stored["orders"], stored["order_items"], stored["order_payments"], stored["order_reviews"]
-        ),
-    }
-
-    def gold_write(table: str) -> Callable[[], WriteResult]:
-        if table == "fact_orders":
-            return lambda: store_fact(models[table](), f"{base}/gold/{table}")
-        return lambda: publish(models[table](), f"{base}/gold/{table}")
-
-    return run_writes([("gold", t, gold_write(t)) for t in models], report, parallel)
+    stored = {name: _read_written(spark, _silver_path(base, name), df) for name, df in models_of.items()}
+    return _build_gold(spark, stored, base, report, parallel)
 
 
 def full_refresh(
@@ -191,15 +201,19 @@ def full_refresh(
 
     Sources are the extracts in `source_dir`, or the frames in `raw` (for example
     tables read from the source database with `sources.jdbc.read_declared_table`).
-    A weather landing failure is recorded in the report and logged; it does not stop
-    the warehouse build. Every table is replaced, so a rerun gives the same contents.
+    Each commerce table's silver model is built from its stored bronze table as soon
+    as that table has landed; gold waits for all of silver. A weather landing failure
+    is recorded in the report and logged; it does not stop the warehouse build. Any
+    other failure raises. Every table is replaced, so a rerun gives the same contents.
     """
     report = Report()
+    base = root.rstrip("/")
 
-    def land(name: str) -> Callable[[], WriteResult]:
-        if raw is not None:
-            return lambda: land_frame(raw[name], name, root)
-        return lambda: land_source(spark, source_dir, name, root)
+    def land_and_clean(name: str) -> tuple[WriteResult, WriteResult, T.StructType]:
+        landed = land_frame(raw[name], name, root) if raw is not None else land_source(spark, source_dir, name, root)
+        stored_bronze = spark.read.schema(SOURCES[name].schema).parquet(bronze_path(root, SOURCES[name].bronze))
+        model = silver.SILVER_MODELS[name](stored_bronze)
+        return landed, publish(model, _silver_path(base, name)), model.schema
 
     def weather_landing() -> WriteResult:
         feed = weather_feed
@@ -209,14 +223,28 @@ def full_refresh(
             )
         return land_weather(spark, feed, root)
 
-    with ThreadPoolExecutor(max_workers=1) as side:
+    with ThreadPoolExecutor(max_workers=1) as side, ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         weather_future = side.submit(weather_landing)
-        run_writes([("bronze", s.bronze, land(n)) for n, s in SOURCES.items()], report, parallel)
+        chains = {name: pool.submit(land_and_clean, name) for name in SOURCES}
+        done, errors = {}, []
+        for name, future in chains.items():
+            try:
+                done[name] = future.result()
+            except Exception as err:
+                errors.append(err)
         try:
-            report.add("bronze", WEATHER_SOURCE.bronze, weather_future.result())
+            weather_result = weather_future.result()
         except Exception as err:
             log.error("weather landing failed: %s", err)
             report.failures[WEATHER_SOURCE.bronze] = str(err)
-    bronze = {name: spark.read.schema(SOURCES[name].schema).parquet(bronze_path(root, SOURCES[name].bronze))
-              for name in SOURCES}
-    return build_warehouse(spark, bronze, root, report, parallel)
+            weather_result = None
+    if errors:
+        raise errors[0]
+    for name, source in SOURCES.items():
+        report.add("bronze", source.bronze, done[name][0])
+    if weather_result is not None:
+        report.add("bronze", WEATHER_SOURCE.bronze, weather_result)
+    for name in SOURCES:
+        report.add("silver", f"silver_{name}", done[name][1])
+    stored = {name: spark.read.schema(done[name][2]).parquet(_silver_path(base, name)) for name in SOURCES}
+    return _build_gold(spark, stored, base, report, parallel)
