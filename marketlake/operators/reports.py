@@ -481,6 +481,45 @@ def payment_mismatch_by_month(orders: DataFrame, items: DataFrame, payments: Dat
     )
 
 
+def payment_installment_profile(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per payment type and instalment count (as given, NULL a group): payment rows, orders
+    (non-NULL ids), value total, orders compared by the payment reconciliation, those
+    whose totals differ by more than one cent, and that share (NULL when none compared).
+
+    Payment rows are first reduced to one row per type, instalments and order, so a hot
+    order or a dominant payment type is collapsed map-side; only that reduced set meets
+    the per-order reconciliation on `order_id`.
+    """
+    from .quality import order_totals
+
+    per_order = payments.groupBy("payment_type", "payment_installments", "order_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("value")
+    )
+    limit = F.lit(0.01).cast("decimal(3,2)")
+    verdict = order_totals(items, payments).select(
+        "order_id",
+        F.lit(True).alias("compared"),
+        (F.abs(F.col("total_amount") - F.col("total_payment")) > limit).alias("mismatched"),
+    )
+    return (
+        per_order.join(verdict, "order_id", "left")
+        .groupBy("payment_type", "payment_installments")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.count("order_id").alias("orders"),
+            F.sum("value").cast(MONEY_TOTAL).alias("total_value"),
+            F.count("compared").alias("compared_orders"),
+            F.count_if(F.col("mismatched")).alias("mismatched_orders"),
+        )
+        .withColumn(
+            "mismatch_share",
+            F.when(
+                F.col("compared_orders") > 0, (F.col("mismatched_orders") / F.col("compared_orders")).cast("double")
+            ),
+        )
+    )
+
+
 def delivery_stage_times_by_month(orders: DataFrame) -> DataFrame:
     """Per purchase month: orders, and mean hours of each delivery stage (purchase to
     approval, approval to carrier hand-over, hand-over to delivery), each over the

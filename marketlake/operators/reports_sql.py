@@ -237,6 +237,21 @@ from amount a join paid p on a.order_id = p.order_id join s_orders o on o.order_
 group by 1
 """
 
+PAYMENT_INSTALLMENT_PROFILE_SQL = silver_ctes() + """
+, amount as (select order_id, sum(price + freight_value) as total_amount from s_items group by order_id)
+, paid as (select order_id, sum(payment_value) as total_payment from s_payments group by order_id)
+, verdict as (select a.order_id, abs(a.total_amount - p.total_payment) > 0.01 as mismatched
+              from amount a join paid p on a.order_id = p.order_id)
+select s.payment_type, s.payment_installments, count(*) as payments, count(distinct s.order_id) as orders,
+       cast(sum(s.payment_value) as decimal(20,2)) as total_value,
+       count(distinct v.order_id) as compared_orders,
+       count(distinct case when v.mismatched then v.order_id end) as mismatched_orders,
+       cast(count(distinct case when v.mismatched then v.order_id end) as double)
+         / nullif(count(distinct v.order_id), 0) as mismatch_share
+from s_payments s left join verdict v on v.order_id = s.order_id
+group by 1, 2
+"""
+
 _HOURS = "(epoch_us({later}) - epoch_us({earlier})) / 3600000000.0"
 
 DELIVERY_STAGE_TIMES_BY_MONTH_SQL = silver_ctes() + f"""

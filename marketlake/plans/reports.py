@@ -155,6 +155,14 @@ def payment_mismatch_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.payment_mismatch_by_month(i.orders, i.order_items, i.order_payments)
 
 
+def payment_installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment type and instalment count: payment rows, orders, value, and how many of
+    those orders fail the payment reconciliation (item and payment totals more than one
+    cent apart), to see which payment plans carry the mismatches."""
+    i = Inputs(spark, source_dir)
+    return reports.payment_installment_profile(i.order_items, i.order_payments)
+
+
 def delivery_stage_times_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per purchase month: orders, and mean hours of each delivery stage (purchase to approval,
     approval to carrier hand-over, hand-over to delivery), each over the orders that reached
