@@ -520,6 +520,44 @@ def payment_installment_profile(items: DataFrame, payments: DataFrame) -> DataFr
     )
 
 
+def weather_delivery_impact(orders: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per delivery day: orders delivered, those delivered after their estimated day and
+    that share, beside the day's weather over all stations: stations reporting, rainy
+    station-hours (typed readings with rain) and rainy hours per reporting station.
+
+    Stations carry no link to buyers' places, so deliveries meet the weather by calendar
+    day only. A day without readings reports zero stations and zero rainy hours. Both
+    sides are reduced to one row per day (per station and day for readings) before the
+    join, so a hot day is collapsed map-side and the join moves only day rows.
+    """
+    delivered = F.col("order_delivered_customer_date")
+    deliveries = (
+        orders.where(delivered.isNotNull())
+        .groupBy(F.to_date(delivered).alias("day"))
+        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if(_late()).alias("late_orders"))
+    )
+    per_station = (
+        readings.where(F.col("measured_at").isNotNull())
+        .groupBy(F.to_date("measured_at").alias("day"), "station_name")
+        .agg(F.count_if(F.col("rain_intensity") > 0).alias("rainy"))
+    )
+    weather = per_station.groupBy("day").agg(
+        F.count("station_name").alias("stations"), F.sum("rainy").alias("rainy_station_hours")
+    )
+    stations = F.coalesce(F.col("stations"), F.lit(0))
+    return deliveries.join(weather, "day", "left").select(
+        "day",
+        "delivered_orders",
+        "late_orders",
+        (F.col("late_orders") / F.col("delivered_orders")).cast("double").alias("late_share"),
+        stations.alias("stations"),
+        F.coalesce(F.col("rainy_station_hours"), F.lit(0)).alias("rainy_station_hours"),
+        F.when(stations > 0, (F.col("rainy_station_hours") / stations).cast("double")).alias(
+            "rainy_hours_per_station"
+        ),
+    )
+
+
 def delivery_stage_times_by_month(orders: DataFrame) -> DataFrame:
     """Per purchase month: orders, and mean hours of each delivery stage (purchase to
     approval, approval to carrier hand-over, hand-over to delivery), each over the

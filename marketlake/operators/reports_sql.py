@@ -204,6 +204,20 @@ select station_name, hour + interval 1 hour as gap_start, nxt - interval 1 hour
 from s where date_diff('hour', hour, nxt) > 1
 """
 
+WEATHER_DELIVERY_IMPACT_SQL = silver_ctes() + f"""
+, t as ({WEATHER_TYPED_READINGS_SQL})
+, d as (select cast(o.order_delivered_customer_date as date) as day, count(*) as delivered_orders,
+               count(*) filter (where {_LATE}) as late_orders
+        from s_orders o where o.order_delivered_customer_date is not null group by 1)
+, w as (select cast(measured_at as date) as day, count(distinct station_name) as stations,
+               count(*) filter (where rain_intensity > 0) as rainy_station_hours
+        from t where measured_at is not null group by 1)
+select d.day, d.delivered_orders, d.late_orders, cast(d.late_orders as double) / d.delivered_orders as late_share,
+       coalesce(w.stations, 0) as stations, coalesce(w.rainy_station_hours, 0) as rainy_station_hours,
+       cast(w.rainy_station_hours as double) / nullif(coalesce(w.stations, 0), 0) as rainy_hours_per_station
+from d left join w on w.day = d.day
+"""
+
 REVIEW_ANSWER_DELAY_SQL = silver_ctes() + """
 select review_score, count(*) as reviews, count(review_answer_timestamp) as answered,
        avg((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0) as avg_answer_hours

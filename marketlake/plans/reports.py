@@ -133,6 +133,14 @@ def weather_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.weather_reading_gaps(weather_typed_readings(spark, source_dir))
 
 
+def weather_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery day: orders delivered and late, beside the day's rainy station-hours over all
+    stations, to see whether wet days coincide with late deliveries (deliveries meet the weather
+    by calendar day only; stations carry no link to buyers' places)."""
+    i = Inputs(spark, source_dir)
+    return reports.weather_delivery_impact(i.orders, weather_typed_readings(spark, source_dir))
+
+
 def review_answer_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per review score (as given, NULL a group): reviews, answered reviews and the mean hours from
     review creation to answer over answered reviews."""

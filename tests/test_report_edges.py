@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from marketlake.operators import reports, silver
-from marketlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS
+from marketlake.operators import reports, silver, weather
+from marketlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, WEATHER
 
 from .helpers import frame
 
@@ -61,3 +62,45 @@ def test_payment_installment_profile_share_is_null_when_nothing_compared(spark):
     ).collect()
     assert (row.compared_orders, row.mismatched_orders) == (0, 0)
     assert row.mismatch_share is None
+
+
+def test_weather_delivery_impact_meets_deliveries_by_day(spark):
+    # Orders and station readings made up for the test. Day 1 has one late and one timely
+    # delivery and rain at one of two stations (one reading repeated, one with no rain
+    # value); day 2 has a delivery but no readings; an undelivered order and a reading on
+    # a day without deliveries leave no row.
+    orders = frame(spark, ORDERS, [
+        {"order_id": "a", "order_purchase_timestamp": "2017-03-01 08:00:00",
+         "order_delivered_customer_date": "2017-03-10 09:00:00", "order_estimated_delivery_date": "2017-03-09 00:00:00"},
+        {"order_id": "b", "order_purchase_timestamp": "2017-03-01 08:00:00",
+         "order_delivered_customer_date": "2017-03-10 23:00:00", "order_estimated_delivery_date": "2017-03-10 00:00:00"},
+        {"order_id": "c", "order_purchase_timestamp": "2017-03-02 08:00:00",
+         "order_delivered_customer_date": "2017-03-11 10:00:00", "order_estimated_delivery_date": "2017-03-20 00:00:00"},
+        {"order_id": "d", "order_purchase_timestamp": "2017-03-02 08:00:00",
+         "order_estimated_delivery_date": "2017-03-20 00:00:00"},
+    ])
+    readings = [
+        {"station_name": "n", "measurement_timestamp": "2017-03-10T01:00:00.000", "measurement_id": "n1",
+         "rain_intensity": "2.5"},
+        {"station_name": "n", "measurement_timestamp": "2017-03-10T02:00:00.000", "measurement_id": "n2",
+         "rain_intensity": "0.4"},
+        {"station_name": "s", "measurement_timestamp": "2017-03-10T01:00:00.000", "measurement_id": "s1",
+         "rain_intensity": "0"},
+        {"station_name": "s", "measurement_timestamp": "2017-03-10T02:00:00.000", "measurement_id": "s2",
+         "rain_intensity": ""},
+        {"station_name": "s", "measurement_timestamp": "2017-03-12T02:00:00.000", "measurement_id": "s3",
+         "rain_intensity": "9"},
+    ]
+    readings.append(dict(readings[0]))
+    typed = weather.weather_typed_readings(frame(spark, WEATHER, readings))
+    out = reports.weather_delivery_impact(silver.silver_orders(orders), typed).collect()
+    got = {r.day: r for r in out}
+    assert set(got) == {dt.date(2017, 3, 10), dt.date(2017, 3, 11)}
+
+    wet = got[dt.date(2017, 3, 10)]
+    assert (wet.delivered_orders, wet.late_orders, wet.late_share) == (2, 1, 0.5)
+    assert (wet.stations, wet.rainy_station_hours, wet.rainy_hours_per_station) == (2, 2, 1.0)
+
+    dry = got[dt.date(2017, 3, 11)]
+    assert (dry.delivered_orders, dry.late_orders, dry.late_share) == (1, 0, 0.0)
+    assert (dry.stations, dry.rainy_station_hours, dry.rainy_hours_per_station) == (0, 0, None)
