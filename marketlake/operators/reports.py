@@ -558,6 +558,35 @@ def weather_delivery_impact(orders: DataFrame, readings: DataFrame) -> DataFrame
     )
 
 
+def review_score_by_lateness(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per calendar days from the estimated to the actual delivery day (negative when early,
+    NULL when not delivered or without an estimate): reviews, mean score over scored
+    reviews and low scores (two or less), to see how lateness moves review scores.
+
+    Reviews are first reduced to one row per order (partial sums map-side), so an order
+    with many reviews is collapsed before the join on `order_id`; the mean is rebuilt
+    from sums and counts, so it equals the mean over every matched review row.
+    """
+    per_order = reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scored"),
+        F.count_if(F.col("review_score") <= 2).alias("low_scores"),
+    )
+    lateness = orders.select(
+        "order_id", late_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_late")
+    )
+    return (
+        per_order.join(lateness, "order_id", "inner")
+        .groupBy("days_late")
+        .agg(
+            F.sum("reviews").alias("reviews"),
+            (F.sum("score_sum") / F.sum("scored")).cast("double").alias("avg_score"),
+            F.sum("low_scores").alias("low_scores"),
+        )
+    )
+
+
 def delivery_stage_times_by_month(orders: DataFrame) -> DataFrame:
     """Per purchase month: orders, and mean hours of each delivery stage (purchase to
     approval, approval to carrier hand-over, hand-over to delivery), each over the

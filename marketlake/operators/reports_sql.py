@@ -218,6 +218,15 @@ select d.day, d.delivered_orders, d.late_orders, cast(d.late_orders as double) /
 from d left join w on w.day = d.day
 """
 
+REVIEW_SCORE_BY_LATENESS_SQL = silver_ctes() + """
+select cast(date_diff('day', cast(o.order_estimated_delivery_date as date),
+                      cast(o.order_delivered_customer_date as date)) as int) as days_late,
+       count(*) as reviews, avg(r.review_score) as avg_score,
+       count(*) filter (where r.review_score <= 2) as low_scores
+from s_reviews r join s_orders o on o.order_id = r.order_id
+group by 1
+"""
+
 REVIEW_ANSWER_DELAY_SQL = silver_ctes() + """
 select review_score, count(*) as reviews, count(review_answer_timestamp) as answered,
        avg((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0) as avg_answer_hours

@@ -141,6 +141,13 @@ def weather_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weather_delivery_impact(i.orders, weather_typed_readings(spark, source_dir))
 
 
+def review_score_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per days from the estimated to the actual delivery day (negative when early, NULL when not
+    delivered or without an estimate): reviews, mean score and low scores (two or less)."""
+    i = Inputs(spark, source_dir)
+    return reports.review_score_by_lateness(i.order_reviews, i.orders)
+
+
 def review_answer_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per review score (as given, NULL a group): reviews, answered reviews and the mean hours from
     review creation to answer over answered reviews."""

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from marketlake.operators import reports, silver, weather
-from marketlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, WEATHER
+from marketlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, WEATHER
 
 from .helpers import frame
 
@@ -104,3 +104,29 @@ def test_weather_delivery_impact_meets_deliveries_by_day(spark):
     dry = got[dt.date(2017, 3, 11)]
     assert (dry.delivered_orders, dry.late_orders, dry.late_share) == (1, 0, 0.0)
     assert (dry.stations, dry.rainy_station_hours, dry.rainy_hours_per_station) == (0, 0, None)
+
+
+def test_review_score_by_lateness_weights_every_matched_review(spark):
+    # Orders and reviews made up for the test: "late" is two days late and listed twice,
+    # "early" is a day early with one unscored review, "open" is not delivered, and one
+    # review names an order that does not exist.
+    orders = frame(spark, ORDERS, [
+        {"order_id": "late", "order_delivered_customer_date": "2017-05-12 10:00:00",
+         "order_estimated_delivery_date": "2017-05-10 00:00:00"},
+        {"order_id": "late", "order_delivered_customer_date": "2017-05-12 10:00:00",
+         "order_estimated_delivery_date": "2017-05-10 00:00:00"},
+        {"order_id": "early", "order_delivered_customer_date": "2017-05-09 23:00:00",
+         "order_estimated_delivery_date": "2017-05-10 00:00:00"},
+        {"order_id": "open", "order_estimated_delivery_date": "2017-05-10 00:00:00"},
+    ])
+    reviews = frame(spark, ORDER_REVIEWS, [
+        {"review_id": "r1", "order_id": "late", "review_score": 1},
+        {"review_id": "r2", "order_id": "late", "review_score": 4},
+        {"review_id": "r3", "order_id": "early", "review_score": 5},
+        {"review_id": "r4", "order_id": "early", "review_score": None},
+        {"review_id": "r5", "order_id": "open", "review_score": 2},
+        {"review_id": "r6", "order_id": "ghost", "review_score": 1},
+    ])
+    out = reports.review_score_by_lateness(silver.silver_order_reviews(reviews), silver.silver_orders(orders))
+    got = {r.days_late: (r.reviews, r.avg_score, r.low_scores) for r in out.collect()}
+    assert got == {2: (4, 2.5, 2), -1: (2, 5.0, 0), None: (1, 2.0, 1)}
