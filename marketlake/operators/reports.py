@@ -279,6 +279,53 @@ def seller_customer_state_flows(
     )
 
 
+def freight_by_state_lane(
+    items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per seller state and buyer state: item rows, freight total, items whose product has a
+    positive weight, their weight in kilograms and freight per kilogram over them (NULL
+    without weight), to compare what shipping costs on each lane.
+
+    Item rows are first reduced to one row per order, seller and product (partial sums
+    map-side), so a hot order, seller or product is collapsed before the lookups; weights
+    are multiplied by the item count of each reduced row.
+    """
+    per_row = (
+        items.withColumn("seller_id", strip_spaces("seller_id"))
+        .withColumn("product_id", strip_spaces("product_id"))
+        .groupBy("order_id", "seller_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("freight_value").alias("freight"))
+    )
+    buyer_states = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "left"
+    ).select("order_id", "customer_state")
+    weighed = F.col("product_weight_g") > 0
+    lanes = (
+        per_row.join(products.select("product_id", "product_weight_g"), "product_id", "left")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .join(buyer_states, "order_id", "left")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.sum("items").alias("items"),
+            F.sum("freight").cast(MONEY_TOTAL).alias("freight_total"),
+            F.coalesce(F.sum(F.when(weighed, F.col("items"))), F.lit(0)).alias("weighed_items"),
+            (F.sum(F.when(weighed, F.col("product_weight_g") * F.col("items"))).cast("double") / 1000.0).alias(
+                "weight_kg"
+            ),
+            F.sum(F.when(weighed, F.col("freight"))).cast("double").alias("_weighed_freight"),
+        )
+    )
+    return lanes.select(
+        "seller_state",
+        "customer_state",
+        "items",
+        "freight_total",
+        F.col("weighed_items").cast("bigint").alias("weighed_items"),
+        "weight_kg",
+        F.when(F.col("weight_kg") > 0, F.col("_weighed_freight") / F.col("weight_kg")).alias("freight_per_kg"),
+    )
+
+
 def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Price total, freight total and freight share of what was paid, per category."""
     per_product = (

@@ -128,6 +128,22 @@ left join s_customers c on c.customer_id = o.customer_id
 group by 1, 2
 """
 
+FREIGHT_BY_STATE_LANE_SQL = silver_ctes() + """
+select s.seller_state, c.customer_state, count(*) as items,
+       cast(sum(i.freight_value) as decimal(20,2)) as freight_total,
+       count(*) filter (where p.product_weight_g > 0) as weighed_items,
+       cast(sum(p.product_weight_g) filter (where p.product_weight_g > 0) as double) / 1000.0 as weight_kg,
+       cast(sum(i.freight_value) filter (where p.product_weight_g > 0) as double)
+         / nullif(cast(sum(p.product_weight_g) filter (where p.product_weight_g > 0) as double) / 1000.0, 0)
+         as freight_per_kg
+from current_items i
+left join s_sellers s on s.seller_id = trim(i.seller_id, ' ')
+left join s_orders o on o.order_id = i.order_id
+left join s_customers c on c.customer_id = o.customer_id
+left join s_products p on p.product_id = trim(i.product_id, ' ')
+group by 1, 2
+"""
+
 FREIGHT_SHARE_BY_CATEGORY_SQL = silver_ctes() + """
 select category, price_total, freight_total,
        case when price_total + freight_total <> 0

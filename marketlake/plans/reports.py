@@ -77,6 +77,13 @@ def seller_customer_state_flows(spark: SparkSession, source_dir: str) -> DataFra
     return reports.seller_customer_state_flows(i.current_items, i.sellers, i.orders, i.customers)
 
 
+def freight_by_state_lane(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller state and buyer state: item rows, freight total, weighed items, their kilograms
+    and freight per kilogram, to compare what shipping costs on each lane."""
+    i = Inputs(spark, source_dir)
+    return reports.freight_by_state_lane(i.current_items, i.sellers, i.orders, i.customers, i.products)
+
+
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price total, freight total and freight share of what was paid, per category."""
     i = Inputs(spark, source_dir)

@@ -6,7 +6,16 @@ import datetime as dt
 from decimal import Decimal
 
 from marketlake.operators import reports, silver, weather
-from marketlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, WEATHER
+from marketlake.schemas import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_PAYMENTS,
+    ORDER_REVIEWS,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    WEATHER,
+)
 
 from .helpers import frame
 
@@ -130,3 +139,39 @@ def test_review_score_by_lateness_weights_every_matched_review(spark):
     out = reports.review_score_by_lateness(silver.silver_order_reviews(reviews), silver.silver_orders(orders))
     got = {r.days_late: (r.reviews, r.avg_score, r.low_scores) for r in out.collect()}
     assert got == {2: (4, 2.5, 2), -1: (2, 5.0, 0), None: (1, 2.0, 1)}
+
+
+def test_freight_by_state_lane_weighs_only_weighed_products(spark):
+    # Marketplace rows made up for the test: order o1 ships three items of a 2 kg product
+    # and one of a product without weight from an SP seller to an RJ buyer; order o2's
+    # seller is missing from the seller table (padded id in the item row).
+    items = frame(spark, ORDER_ITEMS, [
+        {"order_id": "o1", "order_item_id": n, "product_id": "heavy", "seller_id": "s1", "freight_value": 3.0}
+        for n in (1, 2, 3)
+    ] + [
+        {"order_id": "o1", "order_item_id": 4, "product_id": "light", "seller_id": "s1", "freight_value": 1.5},
+        {"order_id": "o2", "order_item_id": 1, "product_id": " heavy ", "seller_id": "s9", "freight_value": 4.0},
+    ])
+    sellers = frame(spark, SELLERS, [{"seller_id": "s1", "seller_state": "SP"}])
+    orders = frame(spark, ORDERS, [{"order_id": "o1", "customer_id": "c1"}, {"order_id": "o2", "customer_id": "c1"}])
+    customers = frame(spark, CUSTOMERS, [{"customer_id": "c1", "customer_state": "RJ"}])
+    products = frame(spark, PRODUCTS, [
+        {"product_id": "heavy", "product_weight_g": 2000},
+        {"product_id": "light", "product_weight_g": None},
+    ])
+    out = reports.freight_by_state_lane(
+        silver.silver_order_items(items),
+        silver.silver_sellers(sellers),
+        silver.silver_orders(orders),
+        silver.silver_customers(customers),
+        silver.silver_products(products),
+    ).collect()
+    got = {(r.seller_state, r.customer_state): r for r in out}
+    assert set(got) == {("SP", "RJ"), (None, "RJ")}
+
+    sp = got[("SP", "RJ")]
+    assert (sp.items, sp.freight_total, sp.weighed_items) == (4, Decimal("10.50"), 3)
+    assert sp.weight_kg == 6.0 and sp.freight_per_kg == 1.5
+
+    unknown = got[(None, "RJ")]
+    assert (unknown.items, unknown.weighed_items, unknown.weight_kg, unknown.freight_per_kg) == (1, 1, 2.0, 2.0)
