@@ -78,6 +78,25 @@ def category_revenue_by_month(orders: DataFrame, items: DataFrame, products: Dat
     )
 
 
+def category_seasonality(orders: DataFrame, items: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per calendar month of the year (1-12) and English category (NULL a group): item rows,
+    revenue over every year covered, and that month's share of the category's revenue
+    (NULL when the category's total is zero or unknown), to plan stock by season.
+
+    Built on the revenue per purchase month and category, so items are reduced per order
+    and product before any join; the share is a window over at most twelve rows per
+    category.
+    """
+    monthly = category_revenue_by_month(orders, items, dim_product)
+    per_month = monthly.groupBy(F.substring("month", 6, 2).cast("int").alias("month_of_year"), "category").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")
+    )
+    total = F.sum("revenue").over(Window.partitionBy("category")).cast("double")
+    return per_month.withColumn(
+        "revenue_share", F.when(total != 0, F.col("revenue").cast("double") / total)
+    )
+
+
 def seller_totals(items: DataFrame) -> DataFrame:
     """Per stripped, non-empty seller id: revenue, distinct orders and item rows."""
     per_order = (

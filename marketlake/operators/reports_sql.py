@@ -28,6 +28,21 @@ where o.order_purchase_timestamp is not null
 group by 1, 2
 """
 
+CATEGORY_SEASONALITY_SQL = silver_ctes() + """
+, base as (
+  select cast(month(o.order_purchase_timestamp) as int) as month_of_year,
+         d.product_category_name_english as category, count(*) as items,
+         cast(sum(i.price) as decimal(20,2)) as revenue
+  from current_items i join s_orders o on i.order_id = o.order_id
+  left join dim_product d on d.product_id = trim(i.product_id, ' ')
+  where o.order_purchase_timestamp is not null
+  group by 1, 2)
+select month_of_year, category, items, revenue,
+       cast(revenue as double) / nullif(cast(sum(revenue) over (partition by category) as double), 0)
+         as revenue_share
+from base
+"""
+
 _SELLER_TOTALS = """
 , seller_totals as (
   select trim(seller_id, ' ') as seller_id, cast(sum(price) as decimal(20,2)) as revenue,

@@ -20,6 +20,13 @@ def category_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.category_revenue_by_month(i.orders, i.current_items, i.dim_product)
 
 
+def category_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar month of the year and English category: item rows, revenue over every year
+    covered and that month's share of the category's revenue, to plan stock by season."""
+    i = Inputs(spark, source_dir)
+    return reports.category_seasonality(i.orders, i.current_items, i.dim_product)
+
+
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The n sellers with the highest revenue, ties by seller id, ranked 1..n."""
     return reports.top_sellers_by_revenue(Inputs(spark, source_dir).current_items)

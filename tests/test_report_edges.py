@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from marketlake.operators import reports, silver, weather
+from marketlake.operators import gold, reports, silver, weather
 from marketlake.schemas import (
+    CATEGORIES,
     CUSTOMERS,
     ORDER_ITEMS,
     ORDER_PAYMENTS,
@@ -175,3 +176,32 @@ def test_freight_by_state_lane_weighs_only_weighed_products(spark):
 
     unknown = got[(None, "RJ")]
     assert (unknown.items, unknown.weighed_items, unknown.weight_kg, unknown.freight_per_kg) == (1, 1, 2.0, 2.0)
+
+
+def test_category_seasonality_folds_years_into_month_of_year(spark):
+    # Orders, items and products made up for the test: toys sell in January of two years
+    # and in March; an untranslated product forms the NULL category.
+    orders = frame(spark, ORDERS, [
+        {"order_id": "a", "order_purchase_timestamp": "2017-01-05 10:00:00"},
+        {"order_id": "b", "order_purchase_timestamp": "2018-01-20 10:00:00"},
+        {"order_id": "c", "order_purchase_timestamp": "2018-03-02 10:00:00"},
+    ])
+    items = frame(spark, ORDER_ITEMS, [
+        {"order_id": "a", "order_item_id": 1, "product_id": "t", "price": 10.0},
+        {"order_id": "b", "order_item_id": 1, "product_id": "t", "price": 20.0},
+        {"order_id": "c", "order_item_id": 1, "product_id": "t", "price": 10.0},
+        {"order_id": "c", "order_item_id": 2, "product_id": "x", "price": 5.0},
+    ])
+    products = frame(spark, PRODUCTS, [
+        {"product_id": "t", "product_category_name": "brinquedos"},
+        {"product_id": "x", "product_category_name": "sem_nome"},
+    ])
+    categories = frame(spark, CATEGORIES, [{"product_category_name": "brinquedos", "product_category_name_english": "toys"}])
+    dim = gold.dim_product(silver.silver_products(products), silver.silver_categories(categories))
+    out = reports.category_seasonality(silver.silver_orders(orders), silver.silver_order_items(items), dim).collect()
+    got = {(r.month_of_year, r.category): (r.items, r.revenue, r.revenue_share) for r in out}
+    assert got == {
+        (1, "toys"): (2, Decimal("30.00"), 0.75),
+        (3, "toys"): (1, Decimal("10.00"), 0.25),
+        (3, None): (1, Decimal("5.00"), 1.0),
+    }
