@@ -28,12 +28,13 @@ from .words import mix, shingle_hashes, text_slices, word_hashes
 NO_ID = -(2**63)
 COUNTERS = 1 << 20
 COUNTER_PIECES = 64
-PROFILE = 16
+PROFILE_BITS = 9
+BROADCAST_IDS = 2_000_000
 LEAST_PARTS = 128
 TEXT_BYTES_PER_PART = 16 << 20
 SMALL_GROUP = 64
 ENTRY = np.dtype([("shingle", "<u8"), ("class", "<i8"), ("size", "<i4"), ("position", "<i4")])
-DOC_SCHEMA = "doc_id long, n_shingles long, class long, profile array<int>, piece int, counts binary"
+DOC_SCHEMA = "doc_id long, n_shingles long, class long, profile binary, piece int, counts binary"
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -42,6 +43,12 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 2 ** PROFILE_BITS hash ranges, 255 at most."""
+    ranges = (shingles >> np.uint64(64 - PROFILE_BITS)).astype(np.int64)
+    return np.minimum(np.bincount(ranges, minlength=1 << PROFILE_BITS), 255).astype(np.uint8).tobytes()
+
+
 def _describe(n: int):
     """Class, size and profile of each document, then the task's shingle counts."""
 
@@ -52,8 +59,7 @@ def _describe(n: int):
             words, starts = word_hashes(batch.column("text"))
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), shingle_hashes(words, starts, n), strict=True):
                 np.add.at(counts, (own & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-                profile = np.diff(np.searchsorted(own, PROFILE_EDGES), append=0)[:PROFILE]
-                rows.append((doc_id, len(own), _class_of(own), profile.tolist(), None, None))
+                rows.append((doc_id, len(own), _class_of(own), _profile(own), None, None))
             yield _batch(rows)
         pieces = counts.astype("<i8").reshape(COUNTER_PIECES, -1)
         yield _batch([(None, None, None, None, k, piece.tobytes()) for k, piece in enumerate(pieces)])
@@ -61,11 +67,8 @@ def _describe(n: int):
     return describe
 
 
-PROFILE_EDGES = np.array([*(k << 60 for k in range(PROFILE)), (1 << 64) - 1], dtype=np.uint64)
-
-
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
     columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
     names = ["doc_id", "n_shingles", "class", "profile", "piece", "counts"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
@@ -194,11 +197,14 @@ def _cross_pairs(percent: int):
 
 def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in text_slices(batches):
             words, starts = word_hashes(batch.column("text"))
-            own = [s for s in shingle_hashes(words, starts, n) if len(s)]
-            names = pa.array([_class_of(s) for s in own], pa.int64())
-            yield pa.RecordBatch.from_arrays([names, pa.array([s.tobytes() for s in own], pa.binary())], names=["class", "shingles"])
+            own = {name: s for s in shingle_hashes(words, starts, n) if len(s) and (name := _class_of(s)) not in seen}
+            seen.update(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.int64()), pa.array([s.tobytes() for s in own.values()], pa.binary())], names=["class", "shingles"]
+            )
 
     return sets
 
@@ -209,20 +215,25 @@ def _verified(pairs: DataFrame, classes: DataFrame, rows: DataFrame, n: int, per
     A profile counts a set's shingles by hash range. The differences between two profiles
     add up to at most the number of shingles that only one set has.
     """
+
+    def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profile = lambda c: np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, 1 << PROFILE_BITS).astype(np.int16)
+            apart = np.abs(profile("p_a") - profile("p_b")).sum(axis=1, dtype=np.int64)
+            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            yield batch.select(["a", "b", "d_a", "d_b"]).filter(pa.array((100 + percent) * (both - apart) >= 2 * percent * both))
+
     side = lambda c: classes.select(
         F.col("class").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("profile").alias(f"p_{c}"), F.col("doc_id").alias(f"d_{c}")
     )
-    apart = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    both = F.col("n_a") + F.col("n_b")
     likely = stored(
-        pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-        .where((100 + percent) * (both - apart) >= 2 * percent * both).select("a", "b", "d_a", "d_b"), "likely-pairs",
-    )
-    wanted = likely.select(F.explode(F.array("d_a", "d_b")).alias("doc_id")).distinct()
-    sets = stored(
-        rows.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_sets(n), "class long, shingles binary")
-        .dropDuplicates(["class"]), "shingle-sets",
+        pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(likely_pairs, "a long, b long, d_a long, d_b long"),
+        "likely-pairs",
     )
+    wanted = stored(likely.select(F.explode(F.array("d_a", "d_b")).alias("doc_id")).distinct(), "wanted-texts")
+    # Up to a known size the ids go to the texts; beyond it texts and ids are shuffled.
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    sets = stored(rows.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_sets(n), "class long, shingles binary"), "sets")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
