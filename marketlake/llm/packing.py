@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .shared import stored
 
 SALTS = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -77,8 +77,9 @@ class WordIds(dict):
 
     The vocabulary drops white space and its pattern never joins across it, so a text's
     ids are those of its words in order. A word of Latin letters, perhaps with a full
-    stop or comma, goes straight to the merges, with each letter normalised as the
-    tokenizer does it; any other word takes the tokenizer's whole path.
+    stop or comma, is looked up in lower case, and a new one goes straight to the merges,
+    with each letter normalised as the tokenizer does it; any other word takes the
+    tokenizer's whole path.
     """
 
     PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
@@ -91,15 +92,18 @@ class WordIds(dict):
         letters = [chr(c) for c in range(0x41, 0x100) if self.PLAIN.fullmatch(chr(c))]
         as_read = lambda c: self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))
         self.letters = str.maketrans({c: as_read(c)[0][0] for c in letters})
-        self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids if c else [] for c in ("", ".", ",")}
+        marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ("", ".", ",")}
+        self.marks = {c: struct.pack(f"<{len(ids)}I", *ids) for c, ids in marks.items()}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if plain := self.PLAIN.fullmatch(text):
-            ids = [t.id for t in self.tokenizer.model.tokenize(plain[1].translate(self.letters))] + self.marks[plain[2]]
+        plain = self.PLAIN.fullmatch(text)
+        if plain and (base := plain[1].lower()) != text:
+            packed = self[base.encode()] + self.marks[plain[2]]
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+            merges = self.tokenizer.model.tokenize(text.translate(self.letters)) if plain else []
+            ids = [t.id for t in merges] if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < CACHED_WORDS:
             self[word] = packed
         return packed
