@@ -31,6 +31,7 @@ TOKEN = re.compile(r"[^ \t-\r]+")
 EDGE_MARKS = "\"'`,;:!?<>[]{}|"
 ROUNDS = 10
 SURE = 0.95
+AGREEMENT = 3.0
 
 
 class Span(NamedTuple):
@@ -172,7 +173,8 @@ def fit(texts: list[str], steps: int = 300) -> Field:
     else:
         weights[0, OTHER] = 10
     before, after, skip = np.split(weights[FEATURES:], 3)
-    return Field(weights[:FEATURES], (before + after.T) / 2, (skip + skip.T) / 2)
+    # Few documents repeat a token, so agreement has a weight of its own before any is seen.
+    return Field(weights[:FEATURES], (before + after.T) / 2, (skip + skip.T) / 2 + AGREEMENT * np.eye(LABELS))
 
 
 def added_spans(text: str, base: list[Span], field: Field) -> list[Span]:
