@@ -26,13 +26,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source-dir", required=True, help="folder holding <table>.parquet extracts")
     parser.add_argument("--root", help="warehouse folder the job writes under")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
-    parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
 
-    builder_master = args.master or "local[*]"
-    spark = build_session(master=builder_master, shuffle_partitions=args.shuffle_partitions)
+    spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     if args.job == "quality-suite":
         graded = checks.quality_suite(spark, args.source_dir)
+        graded = spark.createDataFrame(graded.collect(), graded.schema)  # one row per declared check, run once
         graded.show(60, truncate=False)
         try:
             quality.raise_if_failed(graded)

@@ -60,7 +60,9 @@ def parse_time(c: str | Column, what: str, empty_is_null: bool = False) -> Colum
     c = col(c)
     if empty_is_null:
         c = F.nullif(c, F.lit(""))
-    return strict_cast(c, T.TimestampNTZType(), what)
+    # The cast alone would also take a bare year or day and drop a zone offset.
+    whole = c.isNull() | c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$")
+    return strict_cast(F.when(whole, c).otherwise(F.concat(F.lit("not a whole time: "), c)), T.TimestampNTZType(), what)
 
 
 def to_cents(c: str | Column, what: str) -> Column:

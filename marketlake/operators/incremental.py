@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 
 from ..functions.columns import month_text
 from ..schemas import ITEM_KEY
-from ..sinks.tables import WriteResult, publish, publish_partitions, table_exists
+from ..sinks.tables import (
+    WriteResult,
+    finish_partition_swaps,
+    publish,
+    publish_partitions,
+    readable_path,
+    stored_batch,
+    table_exists,
+)
 from . import gold
 from .current import latest_per_key
 
@@ -53,8 +61,15 @@ def merge_latest_into(
     """Merge `changed` into the bucketed table at `folder`, newest version per key winning.
 
     Only the buckets the batch falls into are read and rewritten; the list of touched
-    buckets has at most `buckets` entries. Returns the touched buckets.
+    buckets has at most `buckets` entries. Returns the touched buckets. The batch is
+    stored once first, so rows that a live source gains meanwhile wait for the next merge.
     """
+    with stored_batch(changed, folder) as batch:
+        return _merge_stored(spark, folder, batch, key, order_col, buckets)
+
+
+def _merge_stored(spark: SparkSession, folder: str, changed: DataFrame, key, order_col: str, buckets: int) -> list:
+    finish_partition_swaps(spark, folder)
     batch = changed.withColumn(BUCKET, key_bucket(key, buckets))
     touched = _touched(batch, BUCKET)
     if not touched:
@@ -82,13 +97,14 @@ def merge_items(spark: SparkSession, target: str, changed: DataFrame) -> None:
     from before it changes nothing.
     """
     rows_path, mark_path = f"{target}/rows", f"{target}/high_water_mark"
-    previous = (spark.read.parquet(mark_path) if table_exists(spark, mark_path)
+    previous = (spark.read.parquet(readable_path(spark, mark_path)) if table_exists(spark, mark_path)
                 else spark.createDataFrame([], WATERMARK_SCHEMA))
-    merge_latest_into(spark, rows_path, changed)
-    mark = previous.unionByName(changed.agg(F.max("updated_at").alias("high_water_mark"))).agg(
-        F.max("high_water_mark").alias("high_water_mark")
-    )
-    publish(mark, mark_path)
+    with stored_batch(changed, rows_path) as batch:
+        _merge_stored(spark, rows_path, batch, ITEM_KEY, "updated_at", BUCKETS)
+        mark = previous.unionByName(batch.agg(F.max("updated_at").alias("high_water_mark"))).agg(
+            F.max("high_water_mark").alias("high_water_mark")
+        )
+        publish(mark, mark_path)
 
 
 def read_current_items(spark: SparkSession, target: str) -> DataFrame:

@@ -423,36 +423,21 @@ def order_status_funnel(orders: DataFrame) -> DataFrame:
     )
 
 
-def distinct_buyers_by_month_approx(
-    orders: DataFrame, customers: DataFrame, exact_below: int = 1000, rsd: float = 0.01
-) -> DataFrame:
+def distinct_buyers_by_month_approx(orders: DataFrame, customers: DataFrame, precision: int = 14) -> DataFrame:
     """Orders and estimated distinct persons per purchase month.
 
-    Each month's persons are estimated with a HyperLogLog++ sketch (relative standard
-    deviation `rsd`), merged from one small sketch per task. Months whose estimate is
-    under `exact_below` are recounted exactly, so small counts are exact; the set of
-    such months is bounded by the calendar, not by the data.
+    Each task adds its persons to one HyperLogLog sketch per month, and only sketches are
+    shuffled. A sketch lists its values while they are few, so small months are exact;
+    with 2 ** 14 registers larger ones are off by about 1 %.
     """
-    base = (
+    return (
         orders_by_person(orders, customers)
         .where(F.col("order_purchase_timestamp").isNotNull())
-        .select(month_text("order_purchase_timestamp").alias("month"), "customer_unique_id")
-    )
-    approx = base.groupBy("month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"),
-    )
-    # At most one row per calendar month, so broadcasting it is bounded by the span of
-    # the data, not its volume; the filter then runs map-side and the distinct pairs
-    # are reduced before any shuffle.
-    small_months = F.broadcast(approx.where(F.col("estimate") < exact_below).select("month"))
-    exact = (
-        base.join(small_months, "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count_distinct("customer_unique_id").alias("exact"))
-    )
-    return approx.join(exact, "month", "left").select(
-        "month", "orders", F.coalesce("exact", "estimate").cast("bigint").alias("buyers")
+        .groupBy(month_text("order_purchase_timestamp").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", precision)).alias("buyers"),
+        )
     )
 
 

@@ -26,17 +26,24 @@ JOB_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app: str = "marketlake",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     warehouse_dir: str | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the job settings; the web UI stays off."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the job settings; the web UI stays off.
+
+    Without `master` and `shuffle_partitions` the settings of the cluster or of
+    spark-submit stand.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(JOB_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if warehouse_dir:

@@ -5,8 +5,10 @@ full to a uniquely named sibling directory first, and only a completed stage is
 into place. A failed write removes its own stage and leaves the old rows readable.
 
 The swap is two directory renames on the cluster's file system (atomic on HDFS and
-local disks; a copy on object stores). The replaced directory is moved aside under
-`_superseded/` next to the table rather than deleted, so old contents stay
+local disks; a copy on object stores). Between them the old rows lie under a fixed name,
+`_replaced-<table>`: readers look there when the table is absent, and the next write
+first finishes a swap that a stop interrupted. The replaced directory then moves to
+`_superseded/` next to the table rather than being deleted, so old contents stay
 recoverable; clearing those is left to the storage retention policy. One writer per
 table is assumed.
 """
@@ -14,6 +16,8 @@ table is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,8 +77,60 @@ def _split(path: str) -> tuple[str, str]:
     return parent, name
 
 
+def _replaced(target: str) -> str:
+    parent, name = _split(target)
+    return f"{parent}/_replaced-{name}"
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where the table's rows are: `path`, or the old rows' place while they are replaced."""
+    files = _Files(spark, path)
+    return _replaced(path) if not files.exists(path) and files.exists(_replaced(path)) else path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _Files(spark, path).exists(path)
+    files = _Files(spark, path)
+    return files.exists(path) or files.exists(_replaced(path))
+
+
+def _finish_swap(target: str, files: _Files) -> None:
+    """Complete a swap that stopped between its renames: the old rows return if the new
+    ones are not in place, else they are put aside."""
+    waiting = _replaced(target)
+    if not files.exists(waiting):
+        return
+    if files.exists(target):
+        parent, name = _split(target)
+        files.mkdirs(f"{parent}/_superseded")
+        files.rename(waiting, f"{parent}/_superseded/{name}-{uuid.uuid4().hex[:12]}")
+    else:
+        files.rename(waiting, target)
+
+
+def finish_partition_swaps(spark: SparkSession, folder: str) -> None:
+    """Complete interrupted swaps of a table's partitions; call before reading to merge."""
+    files = _Files(spark, folder)
+    if files.exists(folder):
+        for name in files.children(folder):
+            if name.startswith("_replaced-"):
+                _finish_swap(f"{folder.rstrip('/')}/{name.removeprefix('_replaced-')}", files)
+
+
+@contextmanager
+def stored_batch(batch: DataFrame, beside: str) -> Iterator[DataFrame]:
+    """The batch as written once next to a table, for work that reads it several times.
+
+    A live source may change between reads; the stored rows do not.
+    """
+    parent, name = _split(beside)
+    files = _Files(batch.sparkSession, beside)
+    files.mkdirs(parent)
+    stage = f"{parent}/_batch-{name}-{uuid.uuid4().hex}"
+    try:
+        _write_stage(batch, stage, None, files)
+        yield batch.sparkSession.read.schema(batch.schema).parquet(stage)
+    finally:
+        files.remove_own(stage)
 
 
 def _write_stage(df: DataFrame, stage: str, partition_by: list[str] | None, files: _Files) -> int:
@@ -98,22 +154,19 @@ def _swap_in(stage: str, target: str, files: _Files) -> None:
     Contents this run published itself are removed once replaced; anything older is
     kept under `_superseded/`.
     """
-    parent, name = _split(target)
     key = target.rstrip("/")
-    aside = None
+    _finish_swap(target, files)
     if files.exists(target):
-        files.mkdirs(f"{parent}/_superseded")
-        aside = f"{parent}/_superseded/{name}-{uuid.uuid4().hex[:12]}"
-        files.rename(target, aside)
+        files.rename(target, _replaced(target))
     try:
         files.rename(stage, target)
     except BaseException:
-        if aside is not None:
-            files.rename(aside, target)
+        _finish_swap(target, files)
         files.remove_own(stage)
         raise
-    if aside is not None and key in _PUBLISHED_THIS_RUN:
-        files.remove_own(aside)
+    if key in _PUBLISHED_THIS_RUN:
+        files.remove_own(_replaced(target))
+    _finish_swap(target, files)
     _PUBLISHED_THIS_RUN.add(key)
 
 
@@ -121,8 +174,8 @@ def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -
     """Replace the table at `target` with `df`, all or nothing, through a unique stage.
 
     The batch may itself read from `target`: the stage is complete before the old
-    directory is touched, so no data is lost. A reader sees the old rows or the new,
-    never a mix; between the two renames of the swap the table is briefly absent.
+    directory is touched, so no data is lost. A reader that opens `readable_path` sees
+    the old rows or the new, never a mix.
     """
     spark = df.sparkSession
     files = _Files(spark, target)
@@ -153,7 +206,7 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: list[str])
     matched by name; a batch whose columns differ is an error. The result is staged
     and published as one replacement, so a failure leaves the old target.
     """
-    current = spark.read.parquet(target)
+    current = spark.read.parquet(readable_path(spark, target))
     _require_same_columns(current, batch)
     batch = batch.select(*current.columns)
     return publish(without_keys(current, batch, keys).unionByName(batch), target)
@@ -171,7 +224,7 @@ def append(spark: SparkSession, target: str, batch: DataFrame) -> WriteResult:
     """Add the batch to the table, repeats kept, all or nothing through a stage.
 
     Columns are matched by name; a batch whose columns differ is an error."""
-    current = spark.read.parquet(target)
+    current = spark.read.parquet(readable_path(spark, target))
     _require_same_columns(current, batch)
     return publish(current.unionByName(batch.select(*current.columns)), target)
 
@@ -206,6 +259,7 @@ def publish_partitions(df: DataFrame, folder: str, column: str, values: list[str
     spark = df.sparkSession
     files = _Files(spark, folder)
     files.mkdirs(folder)
+    finish_partition_swaps(spark, folder)
     stage = f"{folder.rstrip('/')}/_stage-{column}-{uuid.uuid4().hex}"
     try:
         _write_stage(df, stage, [column], files)
@@ -247,7 +301,7 @@ def read_by_key(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
     path = key_path(root, key)
     if not table_exists(spark, path):
         raise FileNotFoundError(f"no table stored under {key} ({path})")
-    return spark.read.parquet(path)
+    return spark.read.parquet(readable_path(spark, path))
 
 
 def landing_type(dt: T.DataType) -> T.DataType:

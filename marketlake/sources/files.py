@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ..schemas import SOURCES, WEATHER_SOURCE, Source
+from ..sinks.tables import readable_path
 
 
 class SchemaMismatch(ValueError):
@@ -58,7 +59,7 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
     and a table whose schema differs from the declaration, raise.
     """
     try:
-        return read_declared_parquet(spark, path, schema, path)
+        return read_declared_parquet(spark, readable_path(spark, path), schema, path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], schema)

@@ -119,3 +119,27 @@ def test_replacing_own_output_keeps_no_copy_but_older_contents_are_kept(spark, s
     tables.publish(_keys(spark, ["z"]), f"{folder}/t")
     assert len(os.listdir(f"{folder}/_superseded")) == 1
     assert [r.k for r in spark.read.parquet(f"{folder}/t").collect()] == ["z"]
+
+
+def test_rows_survive_a_stop_between_the_renames_of_a_swap(spark, tmp_path):
+    """After the old table moved away and before the new one arrived, readers find the
+    old rows, and the next write continues from them."""
+    target = f"{tmp_path}/t"
+    old = spark.range(5)
+    tables.publish(old, target)
+    os.rename(target, f"{tmp_path}/_replaced-t")
+    assert read_table_or_empty(spark, target, old.schema).count() == 5
+    tables.append(spark, target, spark.range(5, 7))
+    assert spark.read.parquet(target).count() == 7
+
+
+def test_partition_lost_by_a_stop_returns_before_the_next_merge(spark, tmp_path):
+    from marketlake.operators.incremental import merge_latest_into, read_bucketed
+
+    rows = lambda lo, hi: spark.range(lo, hi).selectExpr("id", "timestamp_ntz'2024-01-01 00:00:00' as updated_at")
+    folder = f"{tmp_path}/items"
+    merge_latest_into(spark, folder, rows(0, 200), ["id"])
+    bucket = next(n for n in os.listdir(folder) if n.startswith("key_bucket="))
+    os.rename(f"{folder}/{bucket}", f"{folder}/_replaced-{bucket}")
+    merge_latest_into(spark, folder, rows(100, 210), ["id"])
+    assert read_bucketed(spark, folder).count() == 210
