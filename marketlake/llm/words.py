@@ -12,8 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
-SLICE_TEXT = 4 << 20
+SLICE_BYTES = 1 << 18
+SLICE_TEXT = 2 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -63,6 +63,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_TEXT, side="right")) - 1)
             yield batch.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def _hash_span(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
