@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 from ..operators import gold, silver, weather
 from ..operators.incremental import store_fact
 from ..schemas import SOURCES, WEATHER_SOURCE
-from ..sinks.tables import WriteResult, publish
+from ..sinks.tables import WriteResult, publish, stored_batch
 from ..sources.files import read_declared_parquet, read_source, source_path
 
 log = logging.getLogger(__name__)
 
-# Default station, time window and row cap of the weather landing.
+# Default station and time window of the weather landing, and the row cap that the plans in `landing` set.
 WEATHER_STATION = "North Pier Weather Station 000"
 WEATHER_START = "2016-09-03T07:00:00"
 WEATHER_END = "2018-11-13T12:00:00"
@@ -89,7 +89,9 @@ def bronze_path(root: str, table: str) -> str:
 
 def land_frame(raw: DataFrame, name: str, root: str) -> WriteResult:
     """Copy one raw commerce table, already read with its declared schema, into bronze."""
-    return publish(raw, bronze_path(root, SOURCES[name].bronze))
+    result = publish(raw, bronze_path(root, SOURCES[name].bronze))
+    log.info("%s: %d rows written", SOURCES[name].bronze, result.rows)
+    return result
 
 
 def land_source(spark: SparkSession, source_dir: str, name: str, root: str) -> WriteResult:
@@ -116,23 +118,25 @@ def land_weather(
     station: str = WEATHER_STATION,
     start: str = WEATHER_START,
     end: str = WEATHER_END,
-    cap: int = WEATHER_CAP,
+    cap: int | None = None,
 ) -> WriteResult:
-    """Land one station's readings in [start, end] from the records feed, capped.
+    """Land one station's readings in [start, end] from the records feed.
 
     `feed` is the feed's records as text columns; a feed reader fetches the window in
-    slices, and the exact window is applied again here. The feed is read once: the
-    window is published, and only when more rows qualified than the cap is the table
-    republished from its stored rows with the earliest `cap` (ordered by time, then
-    measurement_id).
+    slices, and the exact window is applied again here. With a `cap`, only
+    the earliest `cap` readings (by time, then measurement_id) land, and a warning says how
+    many were left out. The feed is read once and the table is replaced once.
     """
     target = bronze_path(root, WEATHER_SOURCE.bronze)
     window = weather.station_window(feed, station, start, end).select(*WEATHER_SOURCE.schema.names)
-    result = publish(window, target)
-    if result.rows > cap:
-        stored = feed.sparkSession.read.parquet(target)
-        result = publish(weather.cap_earliest(stored, cap), target)
-    return result
+    if cap is None:
+        return publish(window, target)
+    with stored_batch(window, target) as batch:
+        left_out = batch.count() - cap
+        if left_out <= 0:
+            return publish(batch, target)
+        log.warning("%s: %d readings beyond the cap of %d left out", WEATHER_SOURCE.bronze, left_out, cap)
+        return publish(weather.cap_earliest(batch, cap), target)
 
 
 def _silver_path(base: str, name: str) -> str:
@@ -196,6 +200,7 @@ def full_refresh(
     weather_feed: DataFrame | None = None,
     parallel: int = PARALLEL_WRITES,
     raw: dict[str, DataFrame] | None = None,
+    weather_cap: int | None = None,
 ) -> Report:
     """Land all nine sources into bronze, then rebuild silver and gold from bronze.
 
@@ -221,7 +226,7 @@ def full_refresh(
             feed = read_declared_parquet(
                 spark, source_path(source_dir, WEATHER_SOURCE), WEATHER_SOURCE.schema, WEATHER_SOURCE.file
             )
-        return land_weather(spark, feed, root)
+        return land_weather(spark, feed, root, cap=weather_cap)
 
     with ThreadPoolExecutor(max_workers=1) as side, ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         weather_future = side.submit(weather_landing)

@@ -63,7 +63,7 @@ def land_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the default station and window from the stored feed extract."""
     root = new_run_root(spark, "land-weather")
-    jobs.land_weather(spark, read_source(spark, source_dir, "weather"), root)
+    jobs.land_weather(spark, read_source(spark, source_dir, "weather"), root, cap=jobs.WEATHER_CAP)
     return jobs.read_bronze(spark, root, "weather")
 
 
@@ -86,4 +86,4 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land all nine sources and rebuild the warehouse; rows written per table."""
     root = new_run_root(spark, "full-refresh")
-    return jobs.full_refresh(spark, source_dir, root).to_frame(spark)
+    return jobs.full_refresh(spark, source_dir, root, weather_cap=jobs.WEATHER_CAP).to_frame(spark)

@@ -201,7 +201,7 @@ def test_records_feed_reads_saved_json_array_pages(spark, scratch):
         f"p{page}h{h}" for page in range(2) for h in range(3))
 
 
-def test_weather_landing_caps_to_earliest_rows(spark, scratch):
+def test_weather_landing_caps_to_earliest_rows(spark, scratch, caplog):
     from marketlake.plans import jobs
 
     # Made-up readings for the test: one station, five hours, one repeat.
@@ -212,6 +212,7 @@ def test_weather_landing_caps_to_earliest_rows(spark, scratch):
     root = f"{scratch}/cap"
     result = jobs.land_weather(spark, feed, root, station="s", start="2017-01-01T00:00:00",
                                end="2017-01-01T23:00:00", cap=3)
+    assert "3 readings beyond the cap of 3 left out" in caplog.text
     got = sorted(r.measurement_id for r in jobs.read_bronze(spark, root, "weather").collect())
     assert result.rows == 3 and got == ["m0", "m0", "m1"]
     uncapped = jobs.land_weather(spark, feed, f"{scratch}/nocap", station="s", start="2017-01-01T00:00:00",
