@@ -1,17 +1,16 @@
 """Incremental maintenance: merge changed items by key, refresh affected fact orders.
 
-Targets are stored partitioned so that a run rewrites only what it touches: current
-items by a hash bucket of the item key (small batches touch few buckets), the order
-fact by purchase month (late changes touch few months). A run
-reads the touched partitions, merges, stages the result and moves the new
-partitions into place. Merges are idempotent (newest version wins; an order's fact
-rows are recomputed whole), so a rerun after a stop completes the work without loss
-or doubling.
+Current items are kept as batches of versions: a merge only adds its batch's files, and
+reading picks the newest version of each key. `compact` now and then replaces the batches
+by one without the versions that lost. The order fact is partitioned by purchase month
+(late changes touch few months); a refresh reads and replaces only those months. Both are
+idempotent (newest version wins; an order's fact rows are recomputed whole), so a rerun
+after a stop completes the work without loss or doubling.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +18,12 @@ from ..functions.columns import month_text
 from ..schemas import ITEM_KEY
 from ..sinks.tables import (
     WriteResult,
-    finish_partition_swaps,
+    add_batch,
+    batches,
     publish,
     publish_partitions,
+    put_batches_aside,
+    read_batches,
     readable_path,
     stored_batch,
     table_exists,
@@ -30,68 +32,44 @@ from . import gold
 from .current import latest_per_key
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampNTZType())])
-BUCKET = "key_bucket"
-# Key buckets of a current-items table. A batch rewrites the buckets its keys fall
-# into: a batch with fewer changed keys than buckets rewrites only part of the table,
-# a larger one usually all of it. Keep the same count for the life of a table.
-BUCKETS = 16
 FACT_PARTITION = "purchase_month"
 
 
-def key_bucket(key=ITEM_KEY, buckets: int = BUCKETS) -> Column:
-    """Stable bucket of a key, 0 .. buckets-1."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-
-
-def merge_latest(current: DataFrame, changed: DataFrame, key=ITEM_KEY, order_col: str = "updated_at") -> DataFrame:
-    """Current rows merged with changed rows: per key the latest `order_col` wins, so an
-    older version never replaces a newer one and repeats have no effect."""
-    return latest_per_key(current.unionByName(changed), key, order_col)
-
-
 def _touched(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column in a batch (bounded by the partitioning)."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def merge_latest_into(
-    spark: SparkSession, folder: str, changed: DataFrame, key=ITEM_KEY, order_col: str = "updated_at",
-    buckets: int = BUCKETS,
-) -> list:
-    """Merge `changed` into the bucketed table at `folder`, newest version per key winning.
+def merge_latest_into(changed: DataFrame, folder: str, key=ITEM_KEY, order_col: str = "updated_at") -> WriteResult:
+    """Merge `changed` into the table of versions at `folder`, newest version per key winning.
 
-    Only the buckets the batch falls into are read and rewritten; the list of touched
-    buckets has at most `buckets` entries. Returns the touched buckets. The batch is
-    stored once first, so rows that a live source gains meanwhile wait for the next merge.
+    Only new files are written, so the cost follows the batch. An older version never
+    replaces a newer one and a batch merged again changes nothing that `read_latest` returns.
     """
-    with stored_batch(changed, folder) as batch:
-        return _merge_stored(spark, folder, batch, key, order_col, buckets)
+    return add_batch(latest_per_key(changed, key, order_col), folder)
 
 
-def _merge_stored(spark: SparkSession, folder: str, changed: DataFrame, key, order_col: str, buckets: int) -> list:
-    finish_partition_swaps(spark, folder)
-    batch = changed.withColumn(BUCKET, key_bucket(key, buckets))
-    touched = _touched(batch, BUCKET)
-    if not touched:
-        return []
-    if table_exists(spark, folder):
-        current = spark.read.parquet(folder).where(F.col(BUCKET).isin(touched))
-    else:
-        current = spark.createDataFrame([], batch.schema)
-    merged = merge_latest(current.select(*batch.columns), batch, key, order_col)
-    publish_partitions(rebalanced(merged, BUCKET), folder, BUCKET, [str(b) for b in touched])
-    return touched
+def read_latest(spark: SparkSession, folder: str, key=ITEM_KEY, order_col: str = "updated_at") -> DataFrame:
+    """The newest version of every key merged so far."""
+    return latest_per_key(read_batches(spark, folder), key, order_col)
 
 
-def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
-    """A bucketed table without its bucket column."""
-    return spark.read.parquet(folder).drop(BUCKET)
+def compact(spark: SparkSession, folder: str, key=ITEM_KEY, order_col: str = "updated_at") -> None:
+    """Replace all batches of a table of versions by one that holds the newest versions.
+
+    The new batch arrives before the old ones go, and versions held twice read as one, so
+    a stop at any point leaves the same rows.
+    """
+    old = batches(spark, folder)
+    if len(old) > 1:
+        add_batch(read_latest(spark, folder, key, order_col), folder)
+        put_batches_aside(spark, folder, old)
 
 
 def merge_items(spark: SparkSession, target: str, changed: DataFrame) -> None:
     """Merge changed item rows into the current-items table at `target`.
 
-    Rows live in `<target>/rows`, bucketed by item key; the high-water mark (greatest
+    Versions live in `<target>/rows`; the high-water mark (greatest
     updated_at merged so far) in `<target>/high_water_mark`, published after the rows,
     so it never runs ahead of them: after a stop it can only lag, and re-merging rows
     from before it changes nothing.
@@ -100,7 +78,7 @@ def merge_items(spark: SparkSession, target: str, changed: DataFrame) -> None:
     previous = (spark.read.parquet(readable_path(spark, mark_path)) if table_exists(spark, mark_path)
                 else spark.createDataFrame([], WATERMARK_SCHEMA))
     with stored_batch(changed, rows_path) as batch:
-        _merge_stored(spark, rows_path, batch, ITEM_KEY, "updated_at", BUCKETS)
+        merge_latest_into(batch, rows_path)
         mark = previous.unionByName(batch.agg(F.max("updated_at").alias("high_water_mark"))).agg(
             F.max("high_water_mark").alias("high_water_mark")
         )
@@ -108,7 +86,7 @@ def merge_items(spark: SparkSession, target: str, changed: DataFrame) -> None:
 
 
 def read_current_items(spark: SparkSession, target: str) -> DataFrame:
-    return read_bucketed(spark, f"{target}/rows")
+    return read_latest(spark, f"{target}/rows")
 
 
 def read_high_water_mark(spark: SparkSession, target: str):

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..operators import gold, silver, weather
-from ..operators.incremental import store_fact
 from ..schemas import SOURCES, WEATHER_SOURCE
 from ..sinks.tables import WriteResult, publish, stored_batch
 from ..sources.files import read_declared_parquet, read_source, source_path
@@ -159,8 +158,6 @@ def _build_gold(
     }
 
     def gold_write(table: str) -> Callable[[], WriteResult]:
-        if table == "fact_orders":
-            return lambda: store_fact(models[table](), f"{base}/gold/{table}")
         return lambda: publish(models[table](), f"{base}/gold/{table}")
 
     return run_writes([("gold", t, gold_write(t)) for t in models], report, parallel)
@@ -176,9 +173,8 @@ def build_warehouse(
     """Rebuild the eight silver and six gold tables from the eight commerce bronze tables.
 
     Tables are stored under `<root>/silver/<name>` and `<root>/gold/<name>`; gold is
-    built from the stored silver tables. The fact is stored partitioned by purchase
-    month (read it with `operators.incremental.read_fact`), the layout the incremental
-    refresh maintains. Any model error raises; tables already replaced stay replaced.
+    built from the stored silver tables. To refresh the fact between builds, keep a copy
+    by purchase month with `operators.incremental.store_fact`. Any model error raises; tables already replaced stay replaced.
     No checks run here.
     """
     report = report or Report()

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+BATCH = "batch"
+
+
 @dataclass(frozen=True)
 class WriteResult:
     """What a write did: the table path and the number of rows written to it."""
@@ -220,13 +223,16 @@ def without_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return target.join(batch.select(*keys).distinct(), keys, "left_anti")
 
 
-def append(spark: SparkSession, target: str, batch: DataFrame) -> WriteResult:
-    """Add the batch to the table, repeats kept, all or nothing through a stage.
+def append(spark: SparkSession, folder: str, batch: DataFrame) -> WriteResult:
+    """Add the batch to a table kept as batches, repeats kept, all or nothing.
 
-    Columns are matched by name; a batch whose columns differ is an error."""
-    current = spark.read.parquet(readable_path(spark, target))
+    Only new files are written. Columns are matched by name; a batch whose columns differ
+    is an error, and so is a folder that `add_batch` did not start."""
+    if not batches(spark, folder):
+        raise FileNotFoundError(f"no table kept as batches in {folder}")
+    current = read_batches(spark, folder)
     _require_same_columns(current, batch)
-    return publish(current.unionByName(batch.select(*current.columns)), target)
+    return add_batch(batch.select(*current.columns), folder)
 
 
 def overwrite_partition(spark: SparkSession, folder: str, column: str, key: str, batch: DataFrame) -> WriteResult:
@@ -276,6 +282,38 @@ def publish_partitions(df: DataFrame, folder: str, column: str, values: list[str
     return staged
 
 
+def add_batch(df: DataFrame, folder: str) -> WriteResult:
+    """Add the rows to a table kept as batches: one new `batch=` directory, moved into place
+    by one rename. Readers see all of the batch or none of it; other files are not touched."""
+    files = _Files(df.sparkSession, folder)
+    files.mkdirs(folder)
+    name = uuid.uuid4().hex
+    stage = f"{folder.rstrip('/')}/_stage-{name}"
+    rows = _write_stage(df, stage, None, files)
+    files.rename(stage, f"{folder.rstrip('/')}/{BATCH}=b{name}")
+    return WriteResult(folder, rows)
+
+
+def batches(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the batches of a table."""
+    files = _Files(spark, folder)
+    return [n for n in files.children(folder) if n.startswith(f"{BATCH}=")] if files.exists(folder) else []
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of a table kept as batches."""
+    return spark.read.parquet(folder).drop(BATCH)
+
+
+def put_batches_aside(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Move batches out of the table to `_superseded/` next to it."""
+    files = _Files(spark, folder)
+    parent, table = _split(folder)
+    files.mkdirs(f"{parent}/_superseded")
+    for name in names:
+        files.rename(f"{folder.rstrip('/')}/{name}", f"{parent}/_superseded/{table}-{name}")
+
+
 def write_columns(df: DataFrame, columns: list[str], target: str) -> WriteResult:
     """Write only `columns`, in that order; naming a missing column writes nothing."""
     missing = [c for c in columns if c not in df.columns]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.incremental import merge_latest_into, rebalanced
+from ..operators.incremental import compact, merge_latest_into, rebalanced
 from ..functions.columns import month_text
 from ..operators.weather import parse_measured_at, parse_number
-from ..schemas import ITEM_KEY, ORDER_ITEMS, WEATHER
+from ..schemas import ORDER_ITEMS, WEATHER
 from ..sinks.tables import publish_partitions, table_exists
 
 
@@ -58,18 +58,21 @@ def keep_current_items(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = 500,
 ) -> StreamingQuery:
     """Keep the current-items table at `target` up to date from arriving item files.
 
     Each micro-batch is merged by item key, newest `updated_at` winning, so versions
-    arriving late never replace newer ones and a replayed batch changes nothing. The
-    table is bucketed by key and a batch rewrites only the buckets it touches; read it
-    with `operators.incremental.read_bucketed`.
+    arriving late never replace newer ones and a replayed batch changes nothing. A batch
+    only adds files, and every `compact_every` batches they are merged into one; read the
+    table with `operators.incremental.read_latest`.
     """
     stream = _source(spark, input_dir, ORDER_ITEMS, files_per_batch)
 
-    def merge_batch(batch: DataFrame, _epoch: int) -> None:
-        merge_latest_into(spark, target, batch.select(*ORDER_ITEMS.names), ITEM_KEY, "updated_at")
+    def merge_batch(batch: DataFrame, epoch: int) -> None:
+        merge_latest_into(batch.select(*ORDER_ITEMS.names), target)
+        if epoch % compact_every == compact_every - 1:
+            compact(spark, target)
 
     return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 

@@ -129,17 +129,54 @@ def test_rows_survive_a_stop_between_the_renames_of_a_swap(spark, tmp_path):
     tables.publish(old, target)
     os.rename(target, f"{tmp_path}/_replaced-t")
     assert read_table_or_empty(spark, target, old.schema).count() == 5
-    tables.append(spark, target, spark.range(5, 7))
+    tables.upsert(spark, target, spark.range(5, 7), ["id"])
     assert spark.read.parquet(target).count() == 7
 
 
-def test_partition_lost_by_a_stop_returns_before_the_next_merge(spark, tmp_path):
-    from marketlake.operators.incremental import merge_latest_into, read_bucketed
+def test_partition_lost_by_a_stop_returns_before_the_next_write(spark, tmp_path):
+    folder = f"{tmp_path}/by-month"
+    rows = spark.range(20).selectExpr("id", "concat('m', id % 4) as month")
+    tables.publish_partitions(rows, folder, "month")
+    os.rename(f"{folder}/month=m1", f"{folder}/_replaced-month=m1")
+    tables.publish_partitions(rows.where("month = 'm2'"), folder, "month")
+    assert spark.read.parquet(folder).count() == 20
+
+
+def test_append_adds_files_only_and_checks_columns(spark, tmp_path):
+    folder = f"{tmp_path}/grown"
+    with pytest.raises(FileNotFoundError):
+        tables.append(spark, folder, spark.range(3))
+    tables.add_batch(spark.range(3), folder)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.glob("grown/**/*.parquet")}
+    tables.append(spark, folder, spark.range(2, 4))
+    assert before.items() <= {p: p.stat().st_mtime_ns for p in tmp_path.glob("grown/**/*.parquet")}.items()
+    assert sorted(r.id for r in tables.read_batches(spark, folder).collect()) == [0, 1, 2, 2, 3]
+    with pytest.raises(tables.ColumnMismatch):
+        tables.append(spark, folder, spark.range(1).withColumnRenamed("id", "other"))
+
+
+def test_small_merge_leaves_existing_files_and_compaction_keeps_the_rows(spark, tmp_path):
+    from marketlake.operators.incremental import compact, merge_latest_into, read_latest
+
+    def rows(lo, hi, day):
+        return spark.range(lo, hi).selectExpr("id", f"timestamp_ntz'2024-01-0{day} 00:00:00' as updated_at")
+
+    def stored():
+        return {p: p.stat().st_mtime_ns for p in tmp_path.glob("items/**/*.parquet")}
 
-    rows = lambda lo, hi: spark.range(lo, hi).selectExpr("id", "timestamp_ntz'2024-01-01 00:00:00' as updated_at")
     folder = f"{tmp_path}/items"
-    merge_latest_into(spark, folder, rows(0, 200), ["id"])
-    bucket = next(n for n in os.listdir(folder) if n.startswith("key_bucket="))
-    os.rename(f"{folder}/{bucket}", f"{folder}/_replaced-{bucket}")
-    merge_latest_into(spark, folder, rows(100, 210), ["id"])
-    assert read_bucketed(spark, folder).count() == 210
+    merge_latest_into(rows(0, 200, 2), folder, ["id"])
+    before = stored()
+    merge_latest_into(rows(7, 8, 3), folder, ["id"])
+    merge_latest_into(rows(190, 210, 1), folder, ["id"])
+    assert before.items() <= stored().items()
+    days = lambda: {r.id: r.updated_at.day for r in read_latest(spark, folder, ["id"]).collect()}
+    expected = {i: 2 for i in range(200)} | {7: 3} | {i: 1 for i in range(200, 210)}
+    assert days() == expected
+    old = tables.batches(spark, folder)
+    compact(spark, folder, ["id"])
+    assert days() == expected and len(tables.batches(spark, folder)) == 1
+    # A stop before the old batches left: they are back beside the compacted one.
+    for name in old:
+        os.rename(f"{tmp_path}/_superseded/items-{name}", f"{folder}/{name}")
+    assert days() == expected

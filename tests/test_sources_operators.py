@@ -223,13 +223,22 @@ def test_weather_landing_caps_to_earliest_rows(spark, scratch, caplog):
 def test_records_feed_ships_its_reader_to_workers(spark, scratch):
     from pyspark import cloudpickle
 
-    folder = f"{scratch}/feed-empty"
-    os.makedirs(folder, exist_ok=True)
-    records_feed.read_records(spark, folder, "s", "2017-01-01T00:00:00", "2017-01-02T00:00:00").collect()
+    records_feed.read_records(spark, "https://feed.invalid/x.json", "s", "2017-01-01T00:00:00", "2017-01-02T00:00:00")
     assert records_feed.__name__ in cloudpickle.list_registry_pickle_by_value()
 
 
-def test_warehouse_fact_can_be_refreshed_in_place(spark, scratch):
+def test_saved_responses_must_exist_and_be_json(spark, scratch):
+    window = ("s", "2017-01-01T00:00:00", "2017-01-02T00:00:00")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        records_feed.read_records(spark, f"{scratch}/no-such-feed", *window).collect()
+    os.makedirs(f"{scratch}/feed-broken", exist_ok=True)
+    with open(f"{scratch}/feed-broken/page.json", "w") as fh:
+        fh.write('{"station_name": "s", \n')  # a cut-off record made for the test
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        records_feed.read_records(spark, f"{scratch}/feed-broken", *window).collect()
+
+
+def test_warehouse_fact_can_be_refreshed_by_month(spark, scratch):
     from marketlake.operators import silver
     from marketlake.plans import jobs
     from marketlake.sources.files import read_source
@@ -239,8 +248,10 @@ def test_warehouse_fact_can_be_refreshed_in_place(spark, scratch):
     raw = {name: read_source(spark, source, name) for name in jobs.SOURCES}
     report = jobs.build_warehouse(spark, raw, root)
     fact_rows = dict(((t, n) for _l, t, n in report.written))["fact_orders"]
-    folder = f"{root}/gold/fact_orders"
-    assert incremental.read_fact(spark, folder).count() == fact_rows
+    stored = spark.read.parquet(f"{root}/gold/fact_orders")
+    assert stored.count() == fact_rows and "purchase_month" not in stored.columns
+    folder = f"{root}/by-month/fact_orders"
+    incremental.store_fact(stored, folder)
     items = silver.silver_order_items(raw["order_items"])
     before = Counter(tuple(r) for r in incremental.read_fact(spark, folder).collect())
     # Items of a few orders arrive again: their fact rows are recomputed unchanged.
