@@ -32,7 +32,6 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     if args.job == "quality-suite":
         graded = checks.quality_suite(spark, args.source_dir)
-        graded = spark.createDataFrame(graded.collect(), graded.schema)  # one row per declared check, run once
         graded.show(60, truncate=False)
         try:
             quality.raise_if_failed(graded)

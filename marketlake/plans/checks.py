@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
 from ..schemas import SOURCES
 from .inputs import Inputs
 
+log = logging.getLogger(__name__)
+
 
 def _silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return Inputs(spark, source_dir).silver_tables()
@@ -65,5 +69,13 @@ def check_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Grade every declared check pass, warn or fail."""
-    return quality.quality_suite(spark, _silver(spark, source_dir))
+    """Grade every declared check pass, warn or fail; failed checks are logged as an error.
+
+    The result has one row per declared check, so it is evaluated here, once.
+    """
+    graded = quality.quality_suite(spark, _silver(spark, source_dir))
+    rows = graded.collect()
+    failed = sorted(f"{r['check']}:{r['table_name']}.{r['column_name']}" for r in rows if r["status"] == "fail")
+    if failed:
+        log.error("quality suite failed: %s", ", ".join(failed))
+    return spark.createDataFrame(rows, graded.schema)

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from marketlake.plans import checks, models, reports
+from marketlake.operators import quality
+from marketlake.plans import models, reports
+from marketlake.plans.inputs import Inputs
 from marketlake.sources.files import read_partition
 from marketlake.sinks.tables import publish
 
@@ -19,9 +21,13 @@ def _source(folder="sf0.01"):
     return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{folder}"
 
 
+def graded_suite(spark, source_dir):
+    return quality.quality_suite(spark, Inputs(spark, source_dir).silver_tables())
+
+
 MODEL_PLANS = [getattr(models, n) for n in (
     "silver_customers", "silver_orders", "silver_order_items", "dim_product", "dim_time", "fact_orders",
-    "latest_item_versions")] + [checks.quality_suite, reports.monthly_revenue, reports.seller_scorecard,
+    "latest_item_versions")] + [graded_suite, reports.monthly_revenue, reports.seller_scorecard,
                                 reports.buyer_profile_by_person, reports.cohort_retention]
 
 
