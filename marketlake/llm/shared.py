@@ -17,25 +17,50 @@ from ..session import checkpoint_root, warehouse_root
 HOT_GROUP_ROWS = 1000
 SALTS = 64
 
-_stored: list[str] = []
+#: Spark's switch for deleting a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_stored: dict[str, DataFrame] = {}
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write `frame` to the shared folder once and return a DataFrame that reads it."""
+
+def stored(frame: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
+    """Write `frame` to the shared folder once and return a DataFrame that reads it.
+
+    free_shuffles: delete the shuffle files behind it at once, not when Spark next clears up.
+    """
     spark = frame.sparkSession
     root = checkpoint_root(spark, f"{warehouse_root(spark)}/intermediate")
     path = f"{root}/{name}-{uuid.uuid4().hex}"
-    _stored.append(path)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    if free_shuffles:
+        spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        _stored[path] = frame
+        frame.write.parquet(path)
+    finally:
+        if free_shuffles:
+            spark.conf.set(FREE_SHUFFLES, before)
+    _stored[path] = spark.read.schema(frame.schema).parquet(path)
+    return _stored[path]
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    del _stored[path]
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(hadoop).delete(path, True)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `stored` returned and that nothing will read again."""
+    for path in [p for p, own in _stored.items() if any(own is t for t in tables)]:
+        _delete(tables[0].sparkSession, path)
 
 
 def release_stored(spark: SparkSession) -> None:
     """Delete the intermediate tables that this process has stored so far."""
-    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    while _stored:
-        path = jvm.org.apache.hadoop.fs.Path(_stored.pop())
-        path.getFileSystem(hadoop).delete(path, True)
+    for path in list(_stored):
+        _delete(spark, path)
 
 
 def attach_groups(members: DataFrame, groups: DataFrame, key: list[str], size: str, spread_by: str) -> DataFrame:

@@ -157,14 +157,23 @@ def test_mix_with_missing_text_and_ids(documents, odd_texts):
 def test_back_off_probabilities_add_up_to_one(documents, odd_texts):
     rows = [r for r in with_ids(odd_texts) if len(r[1] or "") < 100_000]
     model = katz.train(documents(rows))
-    classes = len(model.vocabulary)
-    counts = Counter()
-    for frame in model.counts.where("kind = 0").toPandas().itertuples():
-        counts.update(dict(zip(np.frombuffer(frame.keys, "<u8").tolist(), np.frombuffer(frame.counts, "<i8").tolist(), strict=True)))
-    for history in range(classes + 2):
-        pairs = np.arange(classes + 1, dtype=np.uint64) + np.uint64(history * (classes + 1))
-        logs = katz.pair_scores(model, pairs, np.array([counts[p] for p in pairs.tolist()]))
-        assert (10.0**logs).sum() == pytest.approx(1)
+    after, words = brute.back_off([t for _, t in rows])
+    for before in [*words, brute.START]:
+        assert sum(after(before, w) for w in [*words, b"never seen"]) == pytest.approx(1)
+    for r in katz.score(documents(odd_texts), model).collect():
+        own = [brute.START, *brute.words(dict(odd_texts)[r.doc_id]), brute.END]
+        assert r.score == pytest.approx(sum(math.log10(after(a, b)) for a, b in zip(own, own[1:], strict=False)))
+
+
+@pytest.mark.parametrize("most_common", [0, 40])
+def test_every_word_keeps_its_own_pairs(documents, odd_texts, most_common):
+    """However few words the workers keep in memory, the scores stay the same."""
+    train = documents([r for r in odd_texts if (r[0] or 0) % 3])
+    few, all_words = (katz.score(documents(odd_texts), katz.train(train, n)).collect() for n in (most_common, 1 << 17))
+    expected = {r.doc_id: r for r in all_words}
+    for r in few:
+        assert (r.n_tokens, r.n_known) == (expected[r.doc_id].n_tokens, expected[r.doc_id].n_known)
+        assert (r.base_score, r.score) == pytest.approx((expected[r.doc_id].base_score, expected[r.doc_id].score))
 
 
 def test_back_off_scores(documents, odd_texts):
