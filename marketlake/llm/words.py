@@ -66,48 +66,62 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         pa.default_memory_pool().release_unused()
 
 
-def _hash_span(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hashes of the words data[first:last], all within SLICE_BYTES of data."""
+def _hash_near(data: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of the spans data[first:last], all within SLICE_BYTES of data."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUE[data] * POWERS[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * POWERS[: len(data)], out=sums[1:])
     return (sums[last] - sums[first]) * INVERSE_POWERS[first]
 
 
-def _long_word(data: np.ndarray) -> np.uint64:
-    """The same polynomial for a word longer than one slice."""
+def _hash_long(data: np.ndarray, values: np.ndarray) -> np.uint64:
+    """The same polynomial for a span longer than one slice."""
     total, scale = 0, 1
     for at in range(0, len(data), SLICE_BYTES):
         part = data[at : at + SLICE_BYTES]
-        total += scale * int((BYTE_VALUE[part] * POWERS[: len(part)]).sum(dtype=np.uint64))
+        total += scale * int((values[part] * POWERS[: len(part)]).sum(dtype=np.uint64))
         scale = scale * pow(BASE, SLICE_BYTES, 1 << 64) % (1 << 64)
     return np.uint64(total % (1 << 64))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text where its words begin (n + 1)."""
-    data, offsets = text_buffers(texts)
-    inside = ~IS_SPACE[data]
-    begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    ends[:-1] &= ~inside[1:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    begins[edges] = inside[edges]
-    ends[edges - 1] = inside[edges - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    del inside, begins, ends
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray = BYTE_VALUE) -> np.ndarray:
+    """Hashes of the spans data[first:last], which follow each other; `values` has a number per byte."""
     hashes = np.empty(len(first), dtype=np.uint64)
     at = 0
     while at < len(first):
         start = first[at]
         stop = int(np.searchsorted(last, start + SLICE_BYTES, side="right"))
         if stop <= at:
-            hashes[at] = _long_word(data[start : last[at]])
+            hashes[at] = _hash_long(data[start : last[at]], values)
             at += 1
             continue
-        hashes[at:stop] = _hash_span(data[start : last[stop - 1]], first[at:stop] - start, last[at:stop] - start)
+        hashes[at:stop] = _hash_near(data[start : last[stop - 1]], first[at:stop] - start, last[at:stop] - start, values)
         at = stop
-    return mix(hashes), np.searchsorted(first, offsets)
+    return mix(hashes)
+
+
+def spans_at(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[bytes]:
+    view = memoryview(data)
+    return [bytes(view[a:b]) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte + 1 of every run of other bytes than `separators`; none crosses a text's end."""
+    inside = ~separators[data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edges = offsets[1:-1]
+    edges = edges[(edges > 0) & (edges < len(data))]
+    begins[edges] = inside[edges]
+    ends[edges - 1] = inside[edges - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text where its words begin (n + 1)."""
+    data, offsets = text_buffers(texts)
+    first, last = word_spans(data, offsets)
+    return span_hashes(data, first, last), np.searchsorted(first, offsets)
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, n: int) -> Iterator[np.ndarray]:
