@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from . import fingerprint, katz, quality, secret_scan, url_filter
 from . import personal_data as personal_data_search
+from .alignment import align_tokens
+from .decontaminate import find_benchmark_text
 from .exact_dedup import deduplicate
 from .mixing import plan_mix
 from .ngram_join import near_duplicates
@@ -32,10 +34,14 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def word_tokenizer() -> str:
     """The content of the word tokenizer's file."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
+    return _tokenizer_file("word_bpe_49k.json").decode()
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,3 +111,19 @@ def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document with its places."""
     return personal_data_search.find_personal_data(_table(spark, source_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of benchmark items, and of which."""
+    found = find_benchmark_text(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer correspond in every document."""
+    return align_tokens(
+        _table(spark, source_dir, "documents"), _tokenizer_file("byte_bpe_50k.json").decode(), _tokenizer_file("piece_bpe_32k.model")
+    ).drop("groups")

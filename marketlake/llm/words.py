@@ -41,6 +41,29 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _lower = np.arange(256)
 _lower[65:91] += 32
 BYTE_VALUE = mix((_lower + 1).astype(np.uint64) * np.uint64(BASE))
+CASED_BYTE_VALUE = mix((np.arange(256) + 1).astype(np.uint64) * np.uint64(BASE))
+
+
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """begins[0], begins[0] + 1, ... for sizes[0] numbers, then the same for the next range."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Numbered:
+    """Numbers distinct hashes from 0 on, in the order in which they are first met."""
+
+    def __init__(self) -> None:
+        self.keys, self.numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each hash, and where those with new numbers are, in their order."""
+        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        new[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != distinct[at < len(self.keys)]
+        own = len(self.keys) + np.arange(new.sum())
+        self.keys, self.numbers = np.insert(self.keys, at[new], distinct[new]), np.insert(self.numbers, at[new], own)
+        return self.numbers[np.searchsorted(self.keys, distinct)][which], example[new]
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
