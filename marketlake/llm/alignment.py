@@ -13,7 +13,7 @@ words, times words by links.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -31,6 +31,12 @@ from .words import CASED_BYTE_VALUE, Numbered, ranges, span_hashes, spans_at, te
 CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 50_000
 SLICE_LINKS = 4_000_000
+#: How byte-level tokenizers of this kind split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(sizes)))
 
 
 class Csr(NamedTuple):
@@ -47,13 +53,17 @@ class Csr(NamedTuple):
 
 def summed(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> Csr:
     """The matrix of these entries; those of one place are added up."""
-    order = np.lexsort((columns, rows))
-    rows, columns = rows[order], columns[order]
-    new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1])
+    width = int(columns.max(initial=0)) + 1
+    place = rows * width + columns
+    if (place[1:] < place[:-1]).any():
+        order = np.argsort(place)
+        place, values = place[order], values[order]
+    new = np.ones(len(place), dtype=bool)
+    new[1:] = place[1:] != place[:-1]
     first = np.flatnonzero(new)
-    totals = np.add.reduceat(values[order], first) if len(first) else values
-    return Csr(np.searchsorted(rows[first], np.arange(height + 1)), columns[first], totals)
+    totals = np.add.reduceat(values, first) if len(first) else values
+    rows, columns = np.divmod(place[first], width)
+    return Csr(_starts(np.bincount(rows, minlength=height)), columns, totals)
 
 
 def product(a: Csr, b: Csr) -> Csr:
@@ -67,10 +77,6 @@ def _ones(starts: np.ndarray, columns: np.ndarray) -> Csr:
     return Csr(starts, columns, np.ones(len(columns), dtype=np.int64))
 
 
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(sizes)))
-
-
 def overlaps(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Csr:
     """A tokens by B tokens: how many bytes they share, from the bytes of each token in order."""
     size = int(sizes_a.sum())
@@ -95,20 +101,20 @@ class Vocabularies:
 
     def __init__(self, byte_bpe_json: str, piece_model: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(byte_bpe_json)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         rest = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(rest)}
-        names = self.a.get_vocab()
-        self.bytes_a = [b""] * (max(names.values()) + 1)
-        for name, k in names.items():
-            self.bytes_a[k] = bytes(byte_of[c] for c in name) if all(c in byte_of for c in name) else name.encode()
+        model = json.loads(byte_bpe_json)["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != list(range(256, 256 + len(merged))):
+            raise ValueError("the byte-level vocabulary must number its merges in their order")
+        own = {k: bytes(byte_of[c] for c in name) for name, k in model["vocab"].items() if k < 256 + len(merged)}
+        self.bytes_a = [own[k] for k in range(len(own))]
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks={t: k for k, t in own.items()}, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
@@ -122,7 +128,7 @@ class Vocabularies:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and tokens per word of A, then of B, for words with a space before each."""
-        a = [e.ids for e in self.a.encode_batch([f" {w}" for w in words], add_special_tokens=False)]
+        a = [self.a.encode_ordinary(f" {w}") for w in words]
         b = self.b.encode(words, num_threads=1)
         flat = lambda ids: (np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids)))
         return *flat(a), *flat(b)
@@ -284,8 +290,8 @@ def _rate(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
 def align_tokens(documents: DataFrame, byte_bpe_json: str, piece_model: bytes, keep_groups: bool = False) -> DataFrame:
     """One row per document: how its tokens by two tokenizers correspond.
 
-    documents: doc_id, text; other columns are ignored. A is a byte-level `tokenizers` file
-    (its content) applied to the text after a space, B a `sentencepiece` model that adds that
+    documents: doc_id, text; other columns are ignored. A is the content of a
+    `tokenizers` file of byte-level merges,  applied to the text after a space, B a `sentencepiece` model that adds that
     space itself; no piece of B may have a space after another character. n_a, n_b, n_groups and n_links
     count tokens, groups and links; a link is an A and a B token in one group. The count of an
     id pair is how many documents link it: n_best counts the links with the highest count of

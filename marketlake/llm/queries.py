@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from . import fingerprint, katz, quality, secret_scan, url_filter
 from . import personal_data as personal_data_search
 from .alignment import align_tokens
+from .collocations import find_collocations
 from .decontaminate import find_benchmark_text
 from .exact_dedup import deduplicate
 from .mixing import plan_mix
@@ -127,3 +128,8 @@ def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     return align_tokens(
         _table(spark, source_dir, "documents"), _tokenizer_file("byte_bpe_50k.json").decode(), _tokenizer_file("piece_bpe_32k.model")
     ).drop("groups")
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases per language whose words occur together most above chance."""
+    return find_collocations(_table(spark, source_dir, "documents"))
