@@ -12,7 +12,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .shared import stored
+from .words import Numbered, ranges, span_hashes, spans_at, text_buffers, text_slices, word_spans
 
 SALTS = 256
-CACHED_WORDS = 800_000
+CACHED_WORDS = 2_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -72,66 +73,93 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-class WordIds(dict):
-    """Token ids of a word as little-endian bytes, encoded once and kept.
+class WordIds:
+    """Token ids of words, found once per distinct word and kept by the word's hash.
 
     The vocabulary drops white space and its pattern never joins across it, so a text's
-    ids are those of its words in order. A word of Latin letters, perhaps with a full
-    stop or comma, is looked up in lower case, and a new one goes straight to the merges,
-    with each letter normalised as the tokenizer does it; any other word takes the
+    ids are those of its words in order. The tokenizer lower-cases, as the hash does. The
+    letters and the marks of a word are tokens of their own: Latin letters go straight to
+    the merges, each normalised as the tokenizer does it, and any other word takes the
     tokenizer's whole path.
     """
 
-    PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+    PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-@\\[-`{-~]*)")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        letters = [chr(c) for c in range(0x41, 0x100) if self.PLAIN.fullmatch(chr(c))]
+        letters = [chr(c) for c in range(0x41, 0x100) if self.PLAIN.fullmatch(chr(c)) and chr(c).isalpha()]
         as_read = lambda c: self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))
         self.letters = str.maketrans({c: as_read(c)[0][0] for c in letters})
-        marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ("", ".", ",")}
-        self.marks = {c: struct.pack(f"<{len(ids)}I", *ids) for c, ids in marks.items()}
+        self._forget()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _forget(self) -> None:
+        self.parts: dict[str, bytes] = {"": b""}
+        self.words = Numbered()
+        self.pool, self.sizes = np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int64)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode(self, word: bytes) -> bytes:
         text = word.decode()
         plain = self.PLAIN.fullmatch(text)
-        if plain and (base := plain[1].lower()) != text:
-            packed = self[base.encode()] + self.marks[plain[2]]
-        else:
-            merges = self.tokenizer.model.tokenize(text.translate(self.letters)) if plain else []
-            ids = [t.id for t in merges] if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < CACHED_WORDS:
-            self[word] = packed
-        return packed
+        if not plain:
+            return self._whole(text)
+        letters, marks = plain[1].translate(self.letters), plain[2]
+        if letters not in self.parts:
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            self.parts[letters] = struct.pack(f"<{len(ids)}I", *ids)
+        if marks not in self.parts:
+            self.parts[marks] = self._whole(marks)
+        return self.parts[letters] + self.parts[marks]
+
+    def find(self, hashes: np.ndarray, words_at: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `pool` the ids of every word begin, and how many they are; words_at gives
+        words by their places in `hashes`."""
+        if len(self.sizes) > CACHED_WORDS:
+            self._forget()
+        number, new = self.words.number(hashes)
+        packed = [self._encode(word) for word in words_at(new)]
+        self.pool = np.concatenate((self.pool, np.frombuffer(b"".join(packed), dtype="<u4")))
+        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, packed), np.int64, len(packed)) // 4))
+        return (np.cumsum(self.sizes) - self.sizes)[number], self.sizes[number]
+
+
+def encode_texts(texts: pa.Array, ids_of: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts in a row, 0 after each text, and where each text begins (n + 1)."""
+    data, offsets = text_buffers(texts)
+    first, last = word_spans(data, offsets)
+    begins, sizes = ids_of.find(span_hashes(data, first, last), lambda at: spans_at(data, first[at], last[at]))
+    ends = np.searchsorted(first, offsets)[1:]
+    begins, sizes = np.insert(begins, ends, len(ids_of.pool)), np.insert(sizes, ends, 1)
+    after = np.cumsum(sizes)
+    ids = np.append(ids_of.pool, np.uint32(0))[ranges(begins, sizes)]
+    return ids, np.concatenate(([0], after[ends + np.arange(len(ends))]))
 
 
 def _cut(tokenizer_json: str, capacity: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = WordIds(tokenizer_json)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t.split() for t in part.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
-                rows: list[tuple] = []
-                for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
-                    ids = b"".join(map(ids_of.__getitem__, words)) + b"\0\0\0\0"
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[start : start + 4 * capacity]
-                        rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own), own))
-                columns = list(zip(*rows, strict=True))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=False)]
-                if keep_ids:
-                    flat = pa.array(np.frombuffer(b"".join(columns[5]), dtype="<i4"))
-                    arrays.append(pa.ListArray.from_arrays(np.cumsum([0, *columns[3]], dtype=np.int32), flat))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
+        for batch in text_slices(batches):
+            ids, begins = encode_texts(batch.column("text"), ids_of)
+            pieces = -(-np.diff(begins) // capacity)
+            of = np.repeat(np.arange(len(pieces)), pieces)
+            piece = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(np.diff(begins)[of] - start, capacity)
+            first, data = 4 * (begins[of] + start), memoryview(ids).cast("B")
+            crc = [zlib.crc32(data[a : a + n]) for a, n in zip(first.tolist(), (4 * length).tolist(), strict=True)]
+            columns = {
+                "doc_id": batch.column("doc_id").take(pa.array(of)), "piece": pa.array(piece, pa.int32()), "start": pa.array(start),
+                "length": pa.array(length), "ids_crc32": pa.array(crc, pa.int64()),
+            }
+            if keep_ids:  # pieces follow each other in `ids` without gaps
+                columns["ids"] = pa.ListArray.from_arrays(np.cumsum([0, *length], dtype=np.int32), pa.array(ids.view("<i4")))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return cut
 
