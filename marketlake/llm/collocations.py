@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import stored
+from .shared import attach_groups, stored
 from .words import Numbered, mix, span_hashes, spans_at, text_buffers, text_slices, word_spans
 
 LONGEST = 5
@@ -252,7 +252,7 @@ def find_collocations(documents: DataFrame, most: int = 2000, least: int = 100,
     cuts = cuts.groupBy("phrase", "a").agg(F.max("language").alias("language"), F.collect_list(F.struct("k", "l", "r")).alias("cuts"))
     sizes = counts.groupBy("language").agg(F.sum("n").alias("n")).join(documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language")).distinct(), "language")
     exact = lambda c: f"cast({c} as decimal(19, 0))"
-    scored = cuts.join(sizes, "language").withColumn(
+    scored = attach_groups(cuts, sizes, ["language"], "n", "phrase").withColumn(
         "cut", F.array_min(F.expr(f"transform(cuts, c -> struct(({exact('1000')} * a * n) div ({exact('c.l')} * {exact('c.r')}) as score, c.k as k, c.l as l, c.r as r))"))
     )
     spelled = _spelled(texts, words)
