@@ -67,14 +67,14 @@ from amount a join paid p on a.order_id = p.order_id
 where abs(a.total_amount - p.total_payment) > 0.01
 """
 
-_CHRONOLOGY = """
+CHRONOLOGY = """
    (order_delivered_customer_date < order_purchase_timestamp)
 or (order_delivered_carrier_date < order_purchase_timestamp)
 or (order_approved_at < order_purchase_timestamp)
 or (order_delivered_carrier_date < order_approved_at)
 or (order_delivered_customer_date < order_delivered_carrier_date)
 """
-CHECK_ORDER_CHRONOLOGY_SQL = silver_ctes() + f"select * from s_orders where {_CHRONOLOGY}"
+CHECK_ORDER_CHRONOLOGY_SQL = silver_ctes() + f"select * from s_orders where {CHRONOLOGY}"
 
 
 def _pk(name: str) -> str:
@@ -137,7 +137,7 @@ def _suite() -> str:
         _count("payments_match_items", "order_items", "",
                "select count(*) from amount a join paid p on a.order_id = p.order_id "
                "where abs(a.total_amount - p.total_payment) > 0.01"),
-        _count("order_chronology", "orders", "", f"select count(*) from s_orders where {_CHRONOLOGY}"),
+        _count("order_chronology", "orders", "", f"select count(*) from s_orders where {CHRONOLOGY}"),
     ]
     warn = [(child, c) for child, c, _p, _pc, sev in RELATIONSHIPS if sev == "warn"]
     severity = " or ".join(

@@ -15,9 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import gold, silver, weather
+from ..operators import checked, gold, silver, weather
 from ..schemas import SOURCES, WEATHER_SOURCE
 from ..sinks.tables import WriteResult, publish, stored_batch
 from ..sources.files import read_declared_parquet, read_source, source_path
@@ -189,6 +190,29 @@ def build_warehouse(
     return _build_gold(spark, stored, base, report, parallel)
 
 
+def build_checked_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: str, parallel: int = PARALLEL_WRITES) -> DataFrame:
+    """Rebuild silver and gold from the rows that pass the declared row checks.
+
+    Rows that break a check, or whose parent row does, are stored under
+    `<root>/set_aside/<silver table>` with the names of all checks they broke. Parents are
+    built before the tables that refer to them. Returns one row per stored table: layer,
+    table_name, rows and set_aside, which for silver add up to the raw rows.
+    """
+    report, base, counts = Report(), root.rstrip("/"), []
+    stored: dict[str, DataFrame] = {}
+    for name in checked.BUILD_ORDER:
+        model = silver.SILVER_MODELS[name](bronze[name])
+        path, aside = _silver_path(base, name), f"{base}/set_aside/silver_{name}"
+        with stored_batch(checked.with_broken_checks(name, model, stored), path) as rows:
+            good = F.size(checked.REASONS) == 0
+            kept = publish(rows.where(good).select(*model.columns), path)
+            counts.append(("silver", f"silver_{name}", kept.rows, publish(rows.where(~good), aside).rows))
+        stored[name] = _read_written(spark, path, model)
+    _build_gold(spark, stored, base, report, parallel)
+    counts += [(layer, table, rows, 0) for layer, table, rows in report.written]
+    return spark.createDataFrame(counts, "layer string, table_name string, rows bigint, set_aside bigint")
+
+
 def full_refresh(
     spark: SparkSession,
     source_dir: str | None,

@@ -87,3 +87,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land all nine sources and rebuild the warehouse; rows written per table."""
     root = new_run_root(spark, "full-refresh")
     return jobs.full_refresh(spark, source_dir, root, weather_cap=jobs.WEATHER_CAP).to_frame(spark)
+
+
+def build_checked_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from rows that pass the row checks; rows kept and set aside per table."""
+    bronze = {name: read_source(spark, source_dir, name) for name in SOURCES}
+    return jobs.build_checked_warehouse(spark, bronze, new_run_root(spark, "checked-warehouse"))

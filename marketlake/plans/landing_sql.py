@@ -4,7 +4,12 @@ Landings copy their source unchanged, so each states its raw table; the jobs tha
 report row counts state the counts of the models they store.
 """
 
+import re
+
 from ..operators import gold_sql, silver_sql
+from ..operators.checked import BUILD_ORDER, parent_links
+from ..operators.quality_sql import CHRONOLOGY
+from ..schemas import ACCEPTED_VALUES, NOT_NULL
 
 LAND_CUSTOMERS_SQL = "select * from customers"
 LAND_SELLERS_SQL = "select * from sellers"
@@ -69,3 +74,29 @@ FULL_REFRESH_SQL = " union all ".join(
 SINK_COLUMN_SUBSET_SQL = "select payment_value, order_id, payment_type from order_payments"
 
 SINK_PARQUET_BY_KEY_SQL = gold_sql.DIM_PRODUCT_SQL
+
+
+def _kept(name: str) -> str:
+    """The silver rows of one table that break no row check and whose parents are kept."""
+    rules = [f"{c} is not null" for t, c in NOT_NULL if t == name]
+    rules += [f"coalesce({c} in ({', '.join(map(repr, values))}), true)" for t, c, values in ACCEPTED_VALUES if t == name]
+    rules += [f"({c} is null or {c} in (select {key} from k_{parent} where {key} is not null))" for c, parent, key in parent_links(name)]
+    rules += ["coalesce(price >= 0, true)"] * (name == "order_items") + [f"not coalesce(({CHRONOLOGY}), false)"] * (name == "orders")
+    return f"k_{name} as (select * from s_{name.removeprefix('order_')} where {' and '.join(rules)})"
+
+
+_KEPT_NAMES = {"items": "order_items", "payments": "order_payments", "reviews": "order_reviews"}
+
+
+def _over_kept(statement: str) -> str:
+    """A gold model's statement over the kept rows instead of the silver ones."""
+    own = statement.removeprefix(silver_sql.silver_ctes())
+    own = re.sub(r"\bs_(\w+)", lambda m: f"k_{_KEPT_NAMES.get(m[1], m[1])}", own).strip()
+    return f"with {own[1:]}" if own.startswith(",") else own
+
+
+BUILD_CHECKED_WAREHOUSE_SQL = silver_sql.silver_ctes() + ", " + ", ".join(_kept(name) for name in BUILD_ORDER) + " " + " union all ".join(
+    [f"select 'silver' as layer, 'silver_{name}' as table_name, (select count(*) from k_{name}) as rows, "
+     f"(select count(*) from s_{name.removeprefix('order_')}) - (select count(*) from k_{name}) as set_aside" for name in BUILD_ORDER]
+    + [f"select 'gold', '{table}', (select count(*) from ({_over_kept(sql)})), 0" for layer, table, sql in _MODELS if layer == "gold"]
+)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports, weather
+from ..operators import baskets, places, reports, weather
+from ..streaming import balances
 from .inputs import Inputs
 
 
@@ -204,3 +205,29 @@ def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     in each and of current item rows selling them."""
     i = Inputs(spark, source_dir)
     return reports.untranslated_categories(i.products, i.categories, i.current_items)
+
+
+def split_payments_over_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per item and payment type, what was paid for the item, to the cent."""
+    i = Inputs(spark, source_dir)
+    return baskets.split_payments_over_items(i.current_items, i.order_payments)
+
+
+def order_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, what its current items cost, what was paid and the difference."""
+    i = Inputs(spark, source_dir)
+    return balances.order_balances(i.raw("order_items"), i.raw("order_payments"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with how much more often than by chance."""
+    return baskets.products_bought_together(Inputs(spark, source_dir).current_items)
+
+
+def deliveries_with_local_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each delivery with the latest reading of the weather station nearest to the buyer."""
+    i = Inputs(spark, source_dir)
+    readings = [weather.weather_typed_readings(i.raw(name)) for name in ("weather", "regional_weather")]
+    return places.deliveries_with_local_weather(
+        i.orders, i.raw("customers"), i.raw("zip_areas"), i.raw("weather_stations"), readings[0].unionByName(readings[1])
+    )

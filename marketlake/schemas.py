@@ -147,6 +147,18 @@ SOURCES: dict[str, Source] = {
 
 WEATHER_SOURCE = Source("weather", "weather_readings", "bronze_weather", WEATHER, ())
 
+# Where weather stations and zip areas lie, and readings of further stations.
+PLACE_SOURCES: dict[str, Source] = {
+    s.name: s
+    for s in (
+        Source("weather_stations", "weather_stations", "bronze_weather_stations",
+               _struct(("station_name", S), ("latitude", D), ("longitude", D)), ("station_name",)),
+        Source("zip_areas", "zip_areas", "bronze_zip_areas",
+               _struct(("zip_area", S), ("latitude", D), ("longitude", D)), ("zip_area",)),
+        Source("regional_weather", "regional_weather_readings", "bronze_regional_weather", WEATHER, ()),
+    )
+}
+
 # Declared source text limits in characters (varchar(n) of the source database).
 MAX_LENGTHS: dict[str, dict[str, int]] = {
     "customers": {c: 32 for c in CUSTOMERS.names},

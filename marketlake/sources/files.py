@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from ..schemas import SOURCES, WEATHER_SOURCE, Source
+from ..schemas import PLACE_SOURCES, SOURCES, WEATHER_SOURCE, Source
 from ..sinks.tables import readable_path
 
 
@@ -42,8 +42,8 @@ def source_path(source_dir: str, source: Source) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw commerce table (`customers`, `orders`, ...) with its declared schema."""
-    source = WEATHER_SOURCE if name == "weather" else SOURCES[name]
+    """Read one raw table (`customers`, `orders`, `weather`, ...) with its declared schema."""
+    source = {**SOURCES, **PLACE_SOURCES, "weather": WEATHER_SOURCE}[name]
     return read_declared_parquet(spark, source_path(source_dir, source), source.schema, source.file)
 
 

@@ -19,14 +19,14 @@ from ..schemas import ORDER_ITEMS, WEATHER
 from ..sinks.tables import publish_partitions, table_exists
 
 
-def _source(spark: SparkSession, input_dir: str, schema, files_per_batch: int | None) -> DataFrame:
+def stream_source(spark: SparkSession, input_dir: str, schema, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(input_dir)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -46,8 +46,8 @@ def land_item_files(
     committed batch in the table's metadata log, so readers of `bronze` see every
     input row exactly as often as it arrived, even across restarts.
     """
-    stream = _source(spark, input_dir, ORDER_ITEMS, files_per_batch)
-    return _start(stream.writeStream.format("parquet").option("path", bronze).outputMode("append"),
+    stream = stream_source(spark, input_dir, ORDER_ITEMS, files_per_batch)
+    return start_stream(stream.writeStream.format("parquet").option("path", bronze).outputMode("append"),
                   checkpoint, available_now)
 
 
@@ -67,14 +67,14 @@ def keep_current_items(
     only adds files, and every `compact_every` batches they are merged into one; read the
     table with `operators.incremental.read_latest`.
     """
-    stream = _source(spark, input_dir, ORDER_ITEMS, files_per_batch)
+    stream = stream_source(spark, input_dir, ORDER_ITEMS, files_per_batch)
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
         merge_latest_into(batch.select(*ORDER_ITEMS.names), target)
         if epoch % compact_every == compact_every - 1:
             compact(spark, target)
 
-    return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+    return start_stream(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 MONTH = "month"
@@ -118,7 +118,7 @@ def daily_weather(
     result with `read_daily`.
     """
     store = readings_store or f"{target.rstrip('/')}_readings"
-    stream = _source(spark, input_dir, WEATHER, files_per_batch)
+    stream = stream_source(spark, input_dir, WEATHER, files_per_batch)
 
     def merge_batch(batch: DataFrame, _epoch: int) -> None:
         typed = _typed_readings(batch)
@@ -134,7 +134,7 @@ def daily_weather(
         touched = spark.read.parquet(store).where(F.col(MONTH).isin(months))
         publish_partitions(rebalanced(daily_counts(touched), MONTH), target, MONTH, months)
 
-    return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+    return start_stream(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, target: str) -> DataFrame:

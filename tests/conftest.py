@@ -12,10 +12,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from marketlake.schemas import SOURCES, WEATHER_SOURCE
+from marketlake.schemas import PLACE_SOURCES, SOURCES, WEATHER_SOURCE
 from marketlake.session import build_session
 
-TABLE_FILES = [s.file for s in SOURCES.values()] + [WEATHER_SOURCE.file]
+TABLE_FILES = [s.file for s in (*SOURCES.values(), *PLACE_SOURCES.values(), WEATHER_SOURCE)]
 
 
 def data_root() -> str:
