@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 
 BATCH = "batch"
+#: Folder names of complete sets of new partitions.
+READY = "_ready-"
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,9 @@ def _split(path: str) -> tuple[str, str]:
 
 
 def _replaced(target: str) -> str:
+    """Where old rows wait; a partition's name loses its `=` there, or Spark would read it."""
     parent, name = _split(target)
-    return f"{parent}/_replaced-{name}"
+    return f"{parent}/_replaced-{name.replace('=', '@', 1)}"
 
 
 def readable_path(spark: SparkSession, path: str) -> str:
@@ -111,12 +114,36 @@ def _finish_swap(target: str, files: _Files) -> None:
 
 
 def finish_partition_swaps(spark: SparkSession, folder: str) -> None:
-    """Complete interrupted swaps of a table's partitions; call before reading to merge."""
-    files = _Files(spark, folder)
-    if files.exists(folder):
-        for name in files.children(folder):
-            if name.startswith("_replaced-"):
-                _finish_swap(f"{folder.rstrip('/')}/{name.removeprefix('_replaced-')}", files)
+    """Complete interrupted replacements of a table's partitions; call before reading to merge.
+
+    A partition whose new rows are not in place gets its old ones back, and a complete
+    set of new partitions that a stop left half moved is moved in whole.
+    """
+    files, folder = _Files(spark, folder), folder.rstrip("/")
+    if not files.exists(folder):
+        return
+    for name in files.children(folder):
+        if name.startswith("_replaced-"):
+            target = f"{folder}/{name.removeprefix('_replaced-').replace('@', '=', 1)}"
+            if "=" in name.partition("@")[0]:  # rows waiting under the partition's own name
+                target = f"{folder}/{name.removeprefix('_replaced-')}"
+                files.rename(f"{folder}/{name}", _replaced(target))
+            _finish_swap(target, files)
+    for name in files.children(folder):
+        if name.startswith(READY):
+            _swap_in_set(f"{folder}/{name}", folder, files)
+            parent, table = _split(folder)
+            files.mkdirs(f"{parent}/_superseded")
+            files.rename(f"{folder}/{name}", f"{parent}/_superseded/{table}{name}")
+
+
+def _swap_in_set(ready: str, folder: str, files: _Files) -> list[str]:
+    """Move all partitions of a complete set into place; what is left of it after a stop stays
+    for `finish_partition_swaps`."""
+    names = [name for name in files.children(ready) if "=" in name]
+    for name in names:
+        _swap_in(f"{ready}/{name}", f"{folder}/{name}", files, keep_stage=True)
+    return names
 
 
 @contextmanager
@@ -151,7 +178,7 @@ def _write_stage(df: DataFrame, stage: str, partition_by: list[str] | None, file
     return int(observation.get["rows"])
 
 
-def _swap_in(stage: str, target: str, files: _Files) -> None:
+def _swap_in(stage: str, target: str, files: _Files, keep_stage: bool = False) -> None:
     """Move a completed stage into place, moving any current contents aside first.
 
     Contents this run published itself are removed once replaced; anything older is
@@ -165,7 +192,8 @@ def _swap_in(stage: str, target: str, files: _Files) -> None:
         files.rename(stage, target)
     except BaseException:
         _finish_swap(target, files)
-        files.remove_own(stage)
+        if not keep_stage:
+            files.remove_own(stage)
         raise
     if key in _PUBLISHED_THIS_RUN:
         files.remove_own(_replaced(target))
@@ -242,6 +270,7 @@ def overwrite_partition(spark: SparkSession, folder: str, column: str, key: str,
     directory; every other partition is left as it was. An empty batch empties the
     partition.
     """
+    finish_partition_swaps(spark, folder)
     rows = batch.drop(column) if column in batch.columns else batch
     target = f"{folder.rstrip('/')}/{column}={key}"
     files = _Files(spark, target)
@@ -257,29 +286,30 @@ def publish_partitions(df: DataFrame, folder: str, column: str, values: list[str
     The rows are written, partitioned by `column`, into one stage in a single job;
     each staged `column=value` directory is then moved into place, the partition it
     replaces moved aside. Partitions without rows in `df` are left untouched, so the
-    cost follows the partitions a batch touches, not the size of the table. The moves
-    are per partition: a stop part-way leaves some partitions new and some old, which
-    a rerun of an idempotent merge completes. Partitions named in `values` that get no
-    rows are replaced by empty ones. Returns the replaced partition names.
+    cost follows the partitions a batch touches, not the size of the table. They are moved
+    one by one, but as a set: after a stop part-way, `finish_partition_swaps` moves in the
+    rest. Partitions named in `values` that get no rows are replaced by empty ones. Returns
+    the replaced partition names.
     """
     spark = df.sparkSession
-    files = _Files(spark, folder)
+    files, folder = _Files(spark, folder), folder.rstrip("/")
     files.mkdirs(folder)
     finish_partition_swaps(spark, folder)
-    stage = f"{folder.rstrip('/')}/_stage-{column}-{uuid.uuid4().hex}"
+    name = f"{column}-{uuid.uuid4().hex}"
+    stage, ready = f"{folder}/_stage-{name}", f"{folder}/{READY}{name}"
     try:
         _write_stage(df, stage, [column], files)
-        staged = [name for name in files.children(stage) if name.startswith(f"{column}=")]
+        staged = files.children(stage)
         for value in values or []:
-            name = f"{column}={value}"
-            if name not in staged:
-                _write_stage(df.where(F.lit(False)).drop(column), f"{stage}/{name}", None, files)
-                staged.append(name)
-        for name in staged:
-            _swap_in(f"{stage}/{name}", f"{folder.rstrip('/')}/{name}", files)
-    finally:
+            if f"{column}={value}" not in staged:
+                _write_stage(df.where(F.lit(False)).drop(column), f"{stage}/{column}={value}", None, files)
+        files.rename(stage, ready)
+    except BaseException:
         files.remove_own(stage)
-    return staged
+        raise
+    names = _swap_in_set(ready, folder, files)
+    files.remove_own(ready)
+    return names
 
 
 def add_batch(df: DataFrame, folder: str) -> WriteResult:

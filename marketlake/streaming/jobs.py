@@ -16,7 +16,7 @@ from ..operators.incremental import compact, merge_latest_into, rebalanced
 from ..functions.columns import month_text
 from ..operators.weather import parse_measured_at, parse_number
 from ..schemas import ORDER_ITEMS, WEATHER
-from ..sinks.tables import publish_partitions, table_exists
+from ..sinks.tables import finish_partition_swaps, publish_partitions, table_exists
 
 
 def stream_source(spark: SparkSession, input_dir: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -125,6 +125,7 @@ def daily_weather(
         months = [r[0] for r in typed.select(MONTH).distinct().collect() if r[0] is not None]
         if not months:
             return
+        finish_partition_swaps(spark, store)
         if table_exists(spark, store):
             stored = spark.read.parquet(store).where(F.col(MONTH).isin(months))
             merged = stored.select(*typed.columns).unionByName(typed)

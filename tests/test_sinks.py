@@ -180,3 +180,43 @@ def test_small_merge_leaves_existing_files_and_compaction_keeps_the_rows(spark,
     for name in old:
         os.rename(f"{tmp_path}/_superseded/items-{name}", f"{folder}/{name}")
     assert days() == expected
+
+
+@pytest.mark.parametrize("last_rename", range(6))
+def test_stop_between_any_two_renames_loses_no_partition(spark, tmp_path, monkeypatch, last_rename):
+    """After a stop the table still reads, and the next merge finds all old or all new rows."""
+    folder = str(tmp_path / "t")
+    old = spark.createDataFrame([("m1", 1), ("m2", 2), ("m3", 3)], "month string, v int")
+    tables.publish_partitions(old, folder, "month")
+    monkeypatch.setattr(tables, "_PUBLISHED_THIS_RUN", set())
+    done, rename = [], tables._Files.rename
+
+    def stopping(self, src, dst):
+        if len(done) == last_rename:
+            raise KeyboardInterrupt
+        done.append(src)
+        rename(self, src, dst)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables._Files, "rename", stopping)
+        stopped.setattr(tables._Files, "remove_own", lambda self, p: None)
+        try:
+            tables.publish_partitions(old.where("month < 'm3'").withColumn("v", F.col("v") + 10), folder, "month")
+        except KeyboardInterrupt:
+            pass
+    spark.read.parquet(folder).collect()
+    tables.finish_partition_swaps(spark, folder)
+    found = sorted(r.v for r in spark.read.parquet(folder).collect())
+    assert found == ([1, 2, 3] if last_rename == 0 else [3, 11, 12])
+
+
+def test_sync_makes_the_table_equal_and_then_finds_nothing(spark, scratch):
+    from marketlake.operators.sync import sync_from_extract
+
+    columns, target = "k string, a string, b bigint", f"{scratch}/sync/t"
+    tables.publish(spark.createDataFrame([("1", None, 1), ("2", "", 2), ("3", "x", None), ("4", "y", 4)], columns), target)
+    extract = spark.createDataFrame([("2", None, 2), ("3", "X", 3), ("4", "y", 4), ("5", None, None)], columns)
+    changes = {r.k: (r.change, r.changed_columns) for r in sync_from_extract(spark, target, extract, "k").collect()}
+    assert changes == {"1": ("deleted", []), "2": ("changed", ["a"]), "3": ("changed", ["a", "b"]), "5": ("inserted", [])}
+    assert sorted(map(str, spark.read.parquet(target).collect())) == sorted(map(str, extract.collect()))
+    assert sync_from_extract(spark, target, extract, "k").count() == 0
