@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import fuse
-from .shared import attach_groups, stored
+from .shared import attach_groups, free_names, stored
 
 BUCKET_KEYS = 1 << 15
 LEAST_BUCKETS = 64
@@ -112,11 +112,12 @@ def deduplicate(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents that `deduplicate` keeps, each once, with all their columns."""
+    own_id, sha = free_names(documents, "_id", "_sha")
     keep = deduplicate(documents).where("kept").select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_sha256").alias("_sha")
+        F.coalesce("doc_id", F.lit(NO_ID)).alias(own_id), F.col("text_sha256").alias(sha)
     )
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    tagged = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).withColumn(
-        "_sha", F.sha2(F.encode(text, "UTF-8"), 256)
+    tagged = documents.withColumn(own_id, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).withColumn(
+        sha, F.sha2(F.encode(text, "UTF-8"), 256)
     )
-    return tagged.join(keep, ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).drop("_id", "_sha")
+    return tagged.join(keep, [own_id, sha], "left_semi").dropDuplicates([own_id, sha]).drop(own_id, sha)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import stored
+from .shared import free_names, stored
 
 BLOCKS = 256
 CLOSING_ROUNDS = 3
@@ -146,7 +146,8 @@ def _close_gaps(drawn: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame, **settings) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it was drawn, by
     output shard and in random order within it."""
-    plan = plan_mix(documents, **settings).select(F.col("doc_id").alias("_id"), "shards").dropDuplicates(["_id"])
-    drawn = documents.join(plan, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))).drop("_id")
-    drawn = drawn.withColumn("_draw", F.explode("shards")).drop("shards")
-    return drawn.repartition("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(16))).sortWithinPartitions("_draw", F.xxhash64("doc_id", "_draw")).drop("_draw")
+    own_id, shards, draw = free_names(documents, "_id", "_shards", "_draw")
+    plan = plan_mix(documents, **settings).select(F.col("doc_id").alias(own_id), F.col("shards").alias(shards)).dropDuplicates([own_id])
+    drawn = documents.join(plan, F.col("doc_id").cast("long").eqNullSafe(F.col(own_id))).drop(own_id)
+    drawn = drawn.withColumn(draw, F.explode(shards)).drop(shards)
+    return drawn.repartition(draw, F.pmod(F.xxhash64("doc_id"), F.lit(16))).sortWithinPartitions(draw, F.xxhash64("doc_id", draw)).drop(draw)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shared import attach_groups, stored
+from .shared import attach_groups, free_names, stored
 from .words import mix, shingle_hashes, text_slices, word_hashes
 
 NO_ID = -(2**63)
@@ -312,8 +312,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
 
 def keep_one_of_each(documents: DataFrame, **settings) -> DataFrame:
     """The documents with all their columns, one of each component: the smallest doc_id."""
-    kept = near_duplicates(documents, **settings).select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.coalesce("component_id", F.lit(NO_ID)).alias("_component")
-    ).where("_id = _component").select("_id").distinct()
-    tagged = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    return tagged.join(kept, "_id", "left_semi").drop("_id")
+    (own_id,) = free_names(documents, "_id")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = near_duplicates(documents, **settings).where(first).select(F.coalesce("doc_id", F.lit(NO_ID)).alias(own_id)).distinct()
+    tagged = documents.withColumn(own_id, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    return tagged.join(kept, own_id, "left_semi").drop(own_id)

@@ -23,7 +23,8 @@ OTHER = len(KINDS)
 LABELS = len(KINDS) + 1
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: A match starts where a run of digits does, so a long run is read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
@@ -71,7 +72,7 @@ def base_spans(text: str) -> list[Span]:
             spans.append(Span(0, start, end))
         at = text.find("@", match.end() if match else at + 1)
     digits = lambda m: "".join(c for c in m[0] if "0" <= c <= "9")
-    spans += [Span(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [Span(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     spans += [Span(2, *m.span()) for m in CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and passes_luhn(d)]
     spans += [Span(3, *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
     return spans
@@ -206,14 +207,14 @@ def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[s.kind]}:{s.start}:{s.end}" for s in sorted(spans))
 
 
-def find_personal_data(documents: DataFrame, most_documents: int = 2000) -> DataFrame:
+def find_personal_data(documents: DataFrame, most_documents: int = 2000, longest_line: int = 20_000) -> DataFrame:
     """doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_added of every document.
 
     documents: doc_id, text; other columns are ignored and a null text counts as empty.
     Spans are kind:start:end in code points, end exclusive, by kind and start. The counts
     and base_sha256 cover the base spans; `spans` has the field's too. The field learns
     from at most `most_documents` documents with a digit or an at sign, drawn evenly by
-    hash. Repeated rows each get their row; an empty table gives no rows.
+    hash, and from their lines below `longest_line` characters. Repeated rows each get their row; an empty table gives no rows.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     drawn = rows.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
@@ -225,7 +226,7 @@ def find_personal_data(documents: DataFrame, most_documents: int = 2000) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=["line"])
 
     lines = rows.join(F.broadcast(drawn), "doc_id").select("text").mapInArrow(telling, "line string")
-    field = fit(sorted(r.line for r in lines.where(F.length("line") < 20_000).collect()))
+    field = fit(sorted(r.line for r in lines.where(F.length("line") < longest_line).collect()))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 
 from .shared import stored
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/.\-])[A-Za-z0-9_+/.\-]{16,}")
+#: A long run of key characters, or whatever a word such as `password` is set to.
+CANDIDATE = re.compile(
+    r"(?:(?:[Pp]assword|PASSWORD|[Pp]asswd|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Kk]ey|KEY)[ \t]*[=:][ \t]*[\"']?(?P<value>[^\s\"',;]{6,}))"
+    r"|(?<![A-Za-z0-9_+/.\-])(?P<run>[A-Za-z0-9_+/.\-]{16,})"
+)
 NEIGHBOURS = 16
 BESIDE = 60
 FINDING_SCHEMA = "doc_id long, start long, end long, candidate string, before string, features array<double>"
@@ -72,8 +76,9 @@ def find_candidates(documents: DataFrame, words: list[str]) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 for m in CANDIDATE.finditer(text or ""):
-                    before, after = text[max(0, m.start() - BESIDE) : m.start()], text[m.end() : m.end() + BESIDE]
-                    rows.append((doc_id, m.start(), m.end(), m[0], before[-20:], describe(m[0], before, after, dictionary)))
+                    start, end = m.span(m.lastgroup)
+                    before, after = text[max(0, start - BESIDE) : start], text[end : end + BESIDE]
+                    rows.append((doc_id, start, end, text[start:end], before[-20:], describe(text[start:end], before, after, dictionary)))
             columns = zip(*rows, strict=True) if rows else [[]] * len(KINDS)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, KINDS.values(), strict=True)], names=list(KINDS))
 
@@ -81,9 +86,11 @@ def find_candidates(documents: DataFrame, words: list[str]) -> DataFrame:
 
 
 def known_label(candidate: Column, before: Column) -> Column:
-    """1 for formats that only secrets have, 0 for runs of letters and dots, else null."""
-    assigned = before.rlike(r"(?i)(token|secret|password|key)\s*[=:]\s*[\"']?$")
-    return F.when(candidate.rlike("^AKIA[A-Z0-9]{16}$") | (assigned & candidate.rlike("^[0-9a-f]{16,}$")), 1).when(
+    """1 for formats that only secrets have and for assigned values that mix letters and
+    digits, 0 for runs of letters and dots, else null."""
+    assigned = before.rlike(r"(?i)(token|secret|password|passwd|key)\s*[=:]\s*[\"']?$")
+    mixed = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]")
+    return F.when(candidate.rlike("^AKIA[A-Z0-9]{16}$") | (assigned & (mixed | candidate.rlike("^[0-9a-f]{16,}$"))), 1).when(
         candidate.rlike("^[A-Za-z.]+$"), 0
     )
 
@@ -94,7 +101,7 @@ def scan_secrets(documents: DataFrame, labelled=known_label, most_labelled: int
     documents: doc_id, text; other columns are ignored. `labelled` gives a candidate's
     label from its text and the text before it, null where unknown; at most
     `most_labelled` findings of each label, drawn evenly by hash, train the forest. Without
-    both labels every candidate is returned with a null score. Repeated rows give repeated
+    both labels no forest can be trained, and the findings labelled 1 are returned with a null score. Repeated rows give repeated
     findings; null or empty texts and an empty table give none.
     """
     found = stored(find_candidates(documents, common_words(documents)), "candidates")
@@ -102,7 +109,7 @@ def scan_secrets(documents: DataFrame, labelled=known_label, most_labelled: int
     draw = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("candidate", "doc_id", "start"), "doc_id", "start").limit(most_labelled)
     sample = stored(draw(0).unionByName(draw(1)).select("label", "features"), "labelled-findings")
     if sample.select("label").distinct().count() < 2:
-        return found.select("doc_id", "start", "end", "candidate", F.lit(None).cast("double").alias("score"))
+        return known.where("label = 1").select("doc_id", "start", "end", "candidate", F.lit(None).cast("double").alias("score"))
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=6, seed=0).fit(
         sample.withColumn("vector", array_to_vector("features"))
     )

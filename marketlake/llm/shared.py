@@ -63,6 +63,17 @@ def release_stored(spark: SparkSession) -> None:
         _delete(spark, path)
 
 
+def free_names(frame: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until no column of `frame` has it."""
+    taken = {c.lower() for c in frame.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def attach_groups(members: DataFrame, groups: DataFrame, key: list[str], size: str, spread_by: str) -> DataFrame:
     """Inner-join each member row with the row of its group.
 

@@ -280,3 +280,27 @@ def test_repeated_numbers_share_their_label(documents):
     assert [s.split(":")[0] for s in found[100].spans.split(",")] == ["phone", "phone"]
     assert found[101].spans == found[102].spans == ""
     assert personal_data.find_personal_data(documents([])).count() == 0
+
+
+def test_columns_with_inner_names_survive(documents, odd_texts):
+    rows = [r for r in odd_texts if len(r[1] or "") < 1000]
+    table = documents(rows)
+    names = {"label": "_id", "salt": "shards", "lang": "_sha"}
+    for step in (exact_dedup.drop_copies, ngram_join.keep_one_of_each, mixing.mix_documents):
+        kept = step(table.withColumnsRenamed(names))
+        assert kept.columns == [names.get(c, c) for c in table.columns]
+        assert {(r["_id"], r["shards"], r["_sha"]) for r in kept.collect()} == {(1, 2, "en")}
+
+
+def test_long_runs_of_digits_are_read_once():
+    text = "7" * 1_000_000 + " " + "0" * 6000 + "1.2.3.4 1.2.3.4.5.6.7.8"
+    assert [text[s.start : s.end][-7:] for s in personal_data.base_spans(text) if s.kind == 1] == ["1.2.3.4", "1.2.3.4", "5.6.7.8"]
+
+
+def test_short_passwords_are_found_and_plain_text_is_not(documents):
+    rng = np.random.default_rng(9)
+    # Made-up passwords.
+    word = lambda: "".join(rng.choice(list("abcdefgh12345!$"), 10)) + "a1"
+    texts = [(k, f"then password: {word()} was set" if k % 2 else "see antidisestablishmentarian.example.words") for k in range(80)]
+    assert {r.doc_id for r in secret_scan.scan_secrets(documents(texts)).collect()} == set(range(1, 80, 2))
+    assert secret_scan.scan_secrets(documents([(1, "http://example.org/some/long/path/without/secrets")])).count() == 0
