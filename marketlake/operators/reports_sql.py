@@ -326,3 +326,47 @@ where p.product_category_name is not null
   and not exists (select 1 from s_categories c where c.product_category_name = p.product_category_name)
 group by 1
 """
+
+BUYER_ADDRESS_HISTORY_SQL = silver_ctes() + """
+, placed as (
+  select c.customer_unique_id as person, o.order_id, o.order_purchase_timestamp as bought_at,
+         struct_pack(zip := c.customer_zip_code_prefix, city := c.customer_city, state := c.customer_state) as address
+  from s_orders o join s_customers c on o.customer_id = c.customer_id
+  where o.order_purchase_timestamp is not null and c.customer_unique_id is not null),
+marked as (
+  select *, row_number() over w = 1 or address is distinct from lag(address) over w as moved
+  from placed window w as (partition by person order by bought_at, order_id)),
+runs as (select *, sum(cast(moved as int)) over (partition by person order by bought_at, order_id) as version from marked),
+versions as (select person, version, any_value(address) as address, min(bought_at) as valid_from, count(*) as orders from runs group by 1, 2)
+select person as customer_unique_id, cast(version as int) as version, address.zip as customer_zip_code_prefix,
+       address.city as customer_city, address.state as customer_state, valid_from,
+       lead(valid_from) over (partition by person order by version) as valid_to, orders
+from versions
+"""
+
+BUYER_RFM_SCORES_SQL = silver_ctes() + _PERSON_ORDERS + """
+, per_order as (select order_id, sum(price + freight_value) as amount from current_items group by 1),
+persons as (
+  select p.customer_unique_id, max(p.order_purchase_timestamp) as last_purchase, count(*) as orders,
+         cast(coalesce(sum(x.amount), 0) as decimal(21,2)) as spend
+  from person_orders p left join per_order x on x.order_id = p.order_id
+  group by 1 having max(p.order_purchase_timestamp) is not null)
+select customer_unique_id, last_purchase, orders, spend,
+       cast(1 + 5 * (rank() over (order by last_purchase) - 1) // count(*) over () as int) as recency_score,
+       cast(1 + 5 * (rank() over (order by orders) - 1) // count(*) over () as int) as frequency_score,
+       cast(1 + 5 * (rank() over (order by spend) - 1) // count(*) over () as int) as monetary_score
+from persons
+"""
+
+COMPLAINT_TERMS_SQL = silver_ctes() + r"""
+, worded as (
+  select review_id, review_score <= 2 as low,
+         list_distinct(regexp_extract_all(lower(concat_ws(chr(10), review_comment_title, review_comment_message)), '\p{L}[\p{L}\p{M}]*')) as words
+  from s_reviews where review_score between 1 and 5),
+sizes as (select count(*) filter (low) as l, count(*) filter (not low) as h from worded where len(words) > 0),
+terms as (
+  select word, count(*) as reviews, count(*) filter (low) as low_reviews
+  from (select low, unnest(words) as word from worded) group by 1)
+select word, reviews, low_reviews, ln(((low_reviews + 1) / (l + 2)) / ((reviews - low_reviews + 1) / (h + 2))) as weight
+from terms, sizes
+"""

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import checked, gold, silver, weather
+from ..operators.profile import PROFILE_COLUMNS, profile_columns
 from ..schemas import SOURCES, WEATHER_SOURCE
-from ..sinks.tables import WriteResult, publish, stored_batch
+from ..sinks.tables import WriteResult, publish, readable_path, stored_batch
 from ..sources.files import read_declared_parquet, read_source, source_path
 
 log = logging.getLogger(__name__)
@@ -190,6 +191,30 @@ def build_warehouse(
     return _build_gold(spark, stored, base, report, parallel)
 
 
+#: The tables of a built warehouse by layer.
+WAREHOUSE_TABLES = {
+    "silver": [f"silver_{name}" for name in silver.SILVER_MODELS],
+    "gold": ["dim_customer", "dim_seller", "dim_product", "dim_payment", "dim_time", "fact_orders"],
+}
+
+
+def read_model(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """A stored table of the warehouse under `root`, found by layer and name; it must exist."""
+    return spark.read.parquet(readable_path(spark, f"{root.rstrip('/')}/{layer}/{table}"))
+
+
+def profile_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """One row per column of every stored silver and gold table: its type, rows, NULLs and
+    distinct values, exact below 100 and within 5 % above. Nothing is recomputed from the
+    raw tables, and a missing table fails."""
+    rows = [
+        (layer, table, *column)
+        for layer, tables in WAREHOUSE_TABLES.items() for table in tables
+        for column in profile_columns(read_model(spark, root, layer, table))
+    ]
+    return spark.createDataFrame(rows, f"layer string, table_name string, {PROFILE_COLUMNS}")
+
+
 def build_checked_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: str, parallel: int = PARALLEL_WRITES) -> DataFrame:
     """Rebuild silver and gold from the rows that pass the declared row checks.
 

@@ -93,3 +93,10 @@ def build_checked_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse from rows that pass the row checks; rows kept and set aside per table."""
     bronze = {name: read_source(spark, source_dir, name) for name in SOURCES}
     return jobs.build_checked_warehouse(spark, bronze, new_run_root(spark, "checked-warehouse"))
+
+
+def profile_stored_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then describe every column of its stored tables."""
+    root = new_run_root(spark, "profiled-warehouse")
+    jobs.build_warehouse(spark, {name: read_source(spark, source_dir, name) for name in SOURCES}, root)
+    return jobs.profile_warehouse(spark, root)

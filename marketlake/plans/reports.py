@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, places, reports, weather
+from ..operators import baskets, buyers, complaints, places, reports, weather
 from ..streaming import balances
 from .inputs import Inputs
 
@@ -231,3 +231,20 @@ def deliveries_with_local_weather(spark: SparkSession, source_dir: str) -> DataF
     return places.deliveries_with_local_weather(
         i.orders, i.raw("customers"), i.raw("zip_areas"), i.raw("weather_stations"), readings[0].unionByName(readings[1])
     )
+
+
+def buyer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address a person bought from, with the span in which it was current."""
+    i = Inputs(spark, source_dir)
+    return buyers.buyer_address_history(i.customers, i.orders)
+
+
+def buyer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every person, scored from 1 to 5."""
+    i = Inputs(spark, source_dir)
+    return buyers.buyer_rfm_scores(i.orders, i.customers, i.current_items)
+
+
+def complaint_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of reviews, weighted by how much more often low scores use them."""
+    return complaints.complaint_terms(Inputs(spark, source_dir).order_reviews)
