@@ -8,6 +8,7 @@ driver and executors share, so a lost executor costs at most its running tasks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,15 @@ def release(*tables: DataFrame) -> None:
         _delete(tables[0].sparkSession, path)
 
 
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the frame that `make` returns, then delete the tables that were stored on the way."""
+    before = set(_stored)
+    result = stored(make(), name)
+    for path in [p for p, own in _stored.items() if p not in before and own is not result]:
+        _delete(result.sparkSession, path)
+    return result
+
+
 def release_stored(spark: SparkSession) -> None:
     """Delete the intermediate tables that this process has stored so far."""
     for path in list(_stored):
