@@ -2,7 +2,8 @@
 mix sources to target weights and pack the result into sequences.
 
 Each stage takes (spark, docs, source_dir) and works on all rows that the stage before it
-kept. `run` writes every stage's result as Parquet and reads it again for the next one.
+kept. `run` writes every stage's result as Parquet, reads it again for the next one and deletes
+what no later stage needs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from marketlake.llm.mixing import mix_documents
 from marketlake.llm.ngram_join import keep_one_of_each
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.quality import keep_good
-from marketlake.llm.shared import stored
+from marketlake.llm.shared import release, stored_alone
 
 #: A filter should not lose clean documents, so it rejects only what is likelier bad than good.
 LEAST_QUALITY = 0.5
@@ -59,5 +60,7 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of a source folder; returns the packed pieces."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        kept = stored_alone(lambda stage=stage, docs=docs: stage(spark, docs, source_dir), name.replace(" ", "-"))
+        release(docs)
+        docs = kept
     return docs
