@@ -30,6 +30,7 @@ BUDGET = 2_000_000
 HELD_KEYS = 3_000_000
 TABLE_BITS = 24
 BUCKET_BITS = 16
+SHARES = 64
 BREAKS, SEPARATORS = np.zeros((2, 256), dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS[:] = BREAKS
@@ -259,7 +260,11 @@ def find_collocations(documents: DataFrame, most: int = 2000, least: int = 100,
     places = scored.select("phrase", F.posexplode("phrase").alias("at", "key")).join(spelled, "key")
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ")
     named = scored.join(places.groupBy("phrase").agg(text.alias("text")), "phrase")
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "text")
+    order = [F.desc("cut.score"), F.desc("a"), F.col("text")]
+    # Many tasks first find the best of their share, so one task never sorts a whole language.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    named = named.withColumn("place", F.row_number().over(share)).where(F.col("place") <= most)
+    best = Window.partitionBy("lang").orderBy(*order)
     return named.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most).select(
         "lang", "rank", F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"
     )
