@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, buyers, complaints, places, reports, weather
+from ..operators import baskets, buyers, complaints, history, lateness, mismatches, places, reports, weather
 from ..streaming import balances
 from .inputs import Inputs
 
@@ -248,3 +248,26 @@ def buyer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def complaint_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of reviews, weighted by how much more often low scores use them."""
     return complaints.complaint_terms(Inputs(spark, source_dir).order_reviews)
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders waiting for approval, for hand-over or on their way at the end of every day."""
+    return history.daily_order_backlog(Inputs(spark, source_dir).orders)
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each purchase month's items and revenue as known at every month end since."""
+    i = Inputs(spark, source_dir)
+    return history.revenue_restatements(i.orders, i.raw("order_items"))
+
+
+def explain_payment_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments and items do not add up, with the likely cause."""
+    i = Inputs(spark, source_dir)
+    return mismatches.explain_payment_mismatches(i.raw("order_items"), i.raw("order_payments"))
+
+
+def predict_late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each new order is to arrive late, from what is known at its approval."""
+    i = Inputs(spark, source_dir)
+    return lateness.predict_late_deliveries(i.orders, i.customers, i.current_items, i.sellers, i.products)
