@@ -256,15 +256,17 @@ def find_collocations(documents: DataFrame, most: int = 2000, least: int = 100,
     scored = attach_groups(cuts, sizes, ["language"], "n", "phrase").withColumn(
         "cut", F.array_min(F.expr(f"transform(cuts, c -> struct(({exact('1000')} * a * n) div ({exact('c.l')} * {exact('c.r')}) as score, c.k as k, c.l as l, c.r as r))"))
     )
-    spelled = _spelled(texts, words)
-    places = scored.select("phrase", F.posexplode("phrase").alias("at", "key")).join(spelled, "key")
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ")
-    named = scored.join(places.groupBy("phrase").agg(text.alias("text")), "phrase")
-    order = [F.desc("cut.score"), F.desc("a"), F.col("text")]
+    # Only phrases that can be among the best are spelled; all that tie for the last place stay till then.
     # Many tasks first find the best of their share, so one task never sorts a whole language.
-    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
-    named = named.withColumn("place", F.row_number().over(share)).where(F.col("place") <= most)
-    best = Window.partitionBy("lang").orderBy(*order)
+    order = [F.desc("cut.score"), F.desc("a")]
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))], ["lang"]):
+        scored = scored.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("place") <= most)
+    scored = stored(scored, "best-phrases")
+    places = scored.select("phrase", F.posexplode("phrase").alias("at", "key"))
+    spelled = _spelled(texts, places.select("key").distinct())
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ")
+    named = scored.join(places.join(spelled, "key").groupBy("phrase").agg(text.alias("text")), "phrase")
+    best = Window.partitionBy("lang").orderBy(*order, "text")
     return named.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most).select(
         "lang", "rank", F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"
     )
