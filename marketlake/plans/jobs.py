@@ -21,8 +21,11 @@ from pyspark.sql import types as T
 from ..operators import checked, gold, silver, weather
 from ..operators.profile import PROFILE_COLUMNS, profile_columns
 from ..schemas import SOURCES, WEATHER_SOURCE
+from ..sinks.jdbc import copy_table, create_schema_if_missing
 from ..sinks.tables import WriteResult, publish, readable_path, stored_batch
 from ..sources.files import read_declared_parquet, read_source, source_path
+from ..sources.jdbc import read_declared_table
+from ..sources.records_feed import read_records
 
 log = logging.getLogger(__name__)
 
@@ -298,3 +301,60 @@ def full_refresh(
         report.add("silver", f"silver_{name}", done[name][1])
     stored = {name: spark.read.schema(done[name][2]).parquet(_silver_path(base, name)) for name in SOURCES}
     return _build_gold(spark, stored, base, report, parallel)
+
+
+def refresh_from_database(
+    spark: SparkSession,
+    url: str,
+    feed: str,
+    root: str,
+    bounds: list[str] | None = None,
+    options: dict[str, str] | None = None,
+    token: str | None = None,
+    station: str = WEATHER_STATION,
+    start: str = WEATHER_START,
+    end: str = WEATHER_END,
+    parallel: int = PARALLEL_WRITES,
+) -> Report:
+    """Land the source database's eight tables and a station's readings, then rebuild silver and gold.
+
+    `feed` is the records service's address or a folder of its saved responses. `bounds` cut each
+    table's first key column into slices read in parallel; `options` go to the database driver.
+    Silver and gold are replaced only after all eight tables have landed: one that cannot be
+    read fails the job before. A failing feed is reported and does not stop the build.
+    """
+    report = Report()
+
+    def landing(name: str) -> Callable[[], WriteResult]:
+        source = SOURCES[name]
+        return lambda: land_frame(
+            read_declared_table(spark, url, source.file, source.schema, source.key[0] if bounds else None, bounds, options), name, root
+        )
+
+    def readings() -> WriteResult:
+        return land_weather(spark, read_records(spark, feed, station, start, end, token=token), root, station, start, end)
+
+    with ThreadPoolExecutor(max_workers=1) as side:
+        weather_future = side.submit(readings)
+        run_writes([("bronze", SOURCES[name].bronze, landing(name)) for name in SOURCES], report, parallel)
+    try:
+        report.add("bronze", WEATHER_SOURCE.bronze, weather_future.result())
+    except Exception as err:
+        log.error("weather landing failed: %s", err)
+        report.failures[WEATHER_SOURCE.bronze] = str(err)
+    return build_warehouse(spark, {name: read_bronze(spark, root, name) for name in SOURCES}, root, report, parallel)
+
+
+def publish_to_database(spark: SparkSession, root: str, url: str, options: dict[str, str] | None = None) -> Report:
+    """Copy the stored silver and gold tables into the database schemas `silver` and `gold`.
+
+    Tables are copied as stored, each all-or-nothing; missing schemas and tables are created.
+    The report counts the rows that each database table holds afterwards.
+    """
+    report = Report()
+    for layer, tables in WAREHOUSE_TABLES.items():
+        create_schema_if_missing(spark, url, layer, options)
+        for table in tables:
+            rows = copy_table(read_model(spark, root, layer, table), url, f"{layer}.{table}", options)
+            report.written.append((layer, table, rows))
+    return report
