@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +87,8 @@ def predict_late_deliveries(
     if late in (0, learned):
         return outcomes.where("is_new").select("order_id", F.lit(overall).alias("late_probability"))
     rows, names = _features(outcomes, items, sellers, products, overall)
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    model = LogisticRegression(labelCol="late", regParam=1e-4, maxIter=50).fit(rows.where(F.col("late").isNotNull()).select("late", "features"))
-    scored = model.transform(rows.where("is_new").select("order_id", "features"))
-    return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+    known = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(F.col("late").isNotNull()))
+    model = LogisticRegression(labelCol="late", regParam=1e-4, maxIter=50).fit(known.select("late", "features"))
+    # The model's formula in plain columns: its own transform would add functions that Spark has to ship to each task.
+    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(names, model.coefficients, strict=True)), F.lit(model.intercept))
+    return rows.where("is_new").select("order_id", (1 / (1 + F.exp(-log_odds))).alias("late_probability"))

@@ -101,6 +101,12 @@ def test_late_orders_score_higher_and_later_milestones_change_nothing(spark, sf0
     assert again.keys() == found.keys() and all(abs(again[k] - found[k]) < 1e-9 for k in found)
 
 
+def test_scores_need_no_functions_beside_sparks_own(spark, sf001):
+    i = Inputs(spark, sf001)
+    scored = predict_late_deliveries(i.orders, i.customers, i.current_items, i.sellers, i.products)
+    assert "UDF(" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_without_past_deliveries_every_order_scores_the_same(spark, sf001):
     i = Inputs(spark, sf001)
     new = i.orders.where(F.col("order_purchase_timestamp") >= F.lit(SPLIT_TIME).cast("timestamp_ntz"))
