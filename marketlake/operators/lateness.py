@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_between, late_days, strip_spaces
+from ..session import new_run_root
 
 #: Orders bought before this time teach the model, those bought since are scored.
 SPLIT_TIME = "2018-07-01 00:00:00"
@@ -17,6 +18,12 @@ PRIOR_ORDERS = 20
 KNOTS = (7, 14, 21, 28, 35)
 
 
+def _stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write `frame` once, so that the steps after it do not compute it again."""
+    frame.write.parquet(f"{folder}/{name}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+
 def _with_late_share(lines: DataFrame, keys: list[str], overall: float, name: str) -> DataFrame:
     """`lines` with the late share of the learned orders that have the same keys.
 
@@ -29,16 +36,20 @@ def _with_late_share(lines: DataFrame, keys: list[str], overall: float, name: st
     return lines.join(totals, keys, "left").withColumn(name, share).drop("late_sum", "late_count")
 
 
-def _features(outcomes: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame, overall: float) -> tuple[DataFrame, list[str]]:
+def _features(
+    outcomes: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame, overall: float, folder: str
+) -> tuple[DataFrame, list[str]]:
     """One row per order with the names of its feature columns, none of them NULL."""
     lines = items.select(
         "order_id", strip_spaces("seller_id").alias("seller_id"), strip_spaces("product_id").alias("product_id"), "price", "freight_value", "shipping_limit_date"
     ).join(products.select("product_id", "product_weight_g"), "product_id", "left")
-    lines = lines.groupBy("order_id", "seller_id").agg(
+    # Dealt by order alone, lines need no second shuffle to meet their orders.
+    lines = lines.repartition("order_id").groupBy("order_id", "seller_id").agg(
         F.count("*").alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"),
         F.sum("product_weight_g").alias("weight"), F.max("shipping_limit_date").alias("hand_over_by"),
     )
     lines = lines.join(outcomes.select("order_id", "customer_state", "late"), "order_id").join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    lines = _stored(lines, folder, "lines")
     lines = _with_late_share(lines, ["seller_id"], overall, "seller_late")
     lines = _with_late_share(lines, ["seller_state", "customer_state"], overall, "lane_late")
     sold = lines.groupBy("order_id").agg(
@@ -61,7 +72,8 @@ def _features(outcomes: DataFrame, items: DataFrame, sellers: DataFrame, product
         "leaves_state": F.coalesce(F.col("other_state"), F.lit(0.5)),
     }
     rows = outcomes.join(sold, "order_id", "left").withColumn("promised", F.coalesce(days("order_estimated_delivery_date", 60), F.lit(21.0)))
-    return rows.select("order_id", "late", "is_new", *[c.alias(name) for name, c in features.items()]), list(features)
+    rows = rows.select("order_id", "late", "is_new", *[c.alias(name) for name, c in features.items()])
+    return _stored(rows, folder, "features"), list(features)
 
 
 def predict_late_deliveries(
@@ -82,11 +94,13 @@ def predict_late_deliveries(
         "order_id", "customer_state", "order_purchase_timestamp", "order_approved_at", "order_estimated_delivery_date",
         F.when((bought < split) & (delivered < split), is_late.cast("double")).alias("late"), (bought >= split).alias("is_new"),
     )
+    folder = new_run_root(orders.sparkSession, "late-deliveries")
+    outcomes = _stored(outcomes, folder, "orders")
     late, learned = outcomes.agg(F.coalesce(F.sum("late"), F.lit(0.0)), F.count("late")).first()
     overall = (late + 1) / (learned + 2)
     if late in (0, learned):
         return outcomes.where("is_new").select("order_id", F.lit(overall).alias("late_probability"))
-    rows, names = _features(outcomes, items, sellers, products, overall)
+    rows, names = _features(outcomes, items, sellers, products, overall, folder)
     known = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(F.col("late").isNotNull()))
     model = LogisticRegression(labelCol="late", regParam=1e-4, maxIter=50).fit(known.select("late", "features"))
     # The model's formula in plain columns: its own transform would add functions that Spark has to ship to each task.

@@ -105,6 +105,8 @@ def test_scores_need_no_functions_beside_sparks_own(spark, sf001):
     i = Inputs(spark, sf001)
     scored = predict_late_deliveries(i.orders, i.customers, i.current_items, i.sellers, i.products)
     assert "UDF(" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    # Items and orders are joined once, before the model learns, and not again for the scores.
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
 def test_without_past_deliveries_every_order_scores_the_same(spark, sf001):
