@@ -31,6 +31,8 @@ HELD_KEYS = 3_000_000
 TABLE_BITS = 24
 BUCKET_BITS = 16
 SHARES = 64
+#: Parts in which a task merges counts and builds subtrees, so that copies stay small beside what it holds.
+PARTS = 16
 BREAKS, SEPARATORS = np.zeros((2, 256), dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS[:] = BREAKS
@@ -70,16 +72,23 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _counted(texts: DataFrame, keys_of: Callable, columns: list[str]) -> DataFrame:
-    """key, n and `columns` of the distinct keys that `keys_of` finds in batches of texts."""
-
-    def merged(held: list[list[np.ndarray]]) -> pa.RecordBatch:
-        keys, n, *rest = (np.concatenate(c) for c in zip(*held, strict=True))
+def _merged(held: list[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns of all lists, each sorted by its distinct keys, with one row per key; one range of keys at a time."""
+    bounds = np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+    cuts = [[0, *np.searchsorted(h[0], bounds).tolist(), len(h[0])] for h in held]
+    for k in range(PARTS):
+        own = [[c[at[k] : at[k + 1]] for c in h] for h, at in zip(held, cuts, strict=True)]
+        keys, n, *rest = (np.concatenate(c) for c in zip(*own, strict=True))
         order = np.argsort(keys)
         first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), dtype=bool), keys[order][1:] != keys[order][:-1])))
         totals = np.add.reduceat(n[order], first) if len(first) else n
         arrays = [keys[order[first]].view(np.int64), totals, *(c[order[first]].view(np.int64) for c in rest)]
-        return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["key", "n", *columns])
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=names)
+
+
+def _counted(texts: DataFrame, keys_of: Callable, columns: list[str]) -> DataFrame:
+    """key, n and `columns` of the distinct keys that `keys_of` finds in batches of texts."""
+    names = ["key", "n", *columns]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
@@ -88,12 +97,12 @@ def _counted(texts: DataFrame, keys_of: Callable, columns: list[str]) -> DataFra
             distinct, at, n = np.unique(keys, return_index=True, return_counts=True)
             held.append([distinct, n, *(c[at] for c in rest)])
             if sum(len(h[0]) for h in held) > HELD_KEYS:
-                yield merged(held)
+                yield from _merged(held, names)
                 held = []
         if held:
-            yield merged(held)
+            yield from _merged(held, names)
 
-    rows = texts.mapInArrow(count, ", ".join(f"{c} long" for c in ["key", "n", *columns]))
+    rows = texts.mapInArrow(count, ", ".join(f"{c} long" for c in names))
     return rows.groupBy("key").agg(F.sum("n").alias("n"), *[F.any_value(c).alias(c) for c in columns])
 
 
@@ -134,6 +143,17 @@ def _nodes(rows: np.ndarray, top: int, least: int) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def _trees(rows: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Nodes of all subtrees of one group. Subtrees of one first word are built together, a part of the words at a time."""
+    found = []
+    for top, own in rows.groupby("top"):
+        suffixes = [np.frombuffer(b, dtype=np.uint64).reshape(LONGEST, -1) for b in own["suffixes"]]
+        for part in range(PARTS):
+            some = np.concatenate([s[:, s[0] % np.uint64(PARTS) == part] for s in suffixes], axis=1)
+            found.append(_nodes(some.T, int(top), least))
+    return pd.concat(found)
+
+
 def phrase_counts(texts: DataFrame, pairs: DataFrame, least: int, budget: int) -> DataFrame:
     """phrase (keys of two to LONGEST words) and n of all phrases with at least `least` occurrences.
 
@@ -185,11 +205,7 @@ def phrase_counts(texts: DataFrame, pairs: DataFrame, least: int, budget: int) -
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["group", "top", "suffixes"])
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for top, own in rows.groupby("top"):
-            suffixes = [np.frombuffer(b, dtype=np.uint64).reshape(LONGEST, -1) for b in own["suffixes"]]
-            parts.append(_nodes(np.concatenate(suffixes, axis=1).T, int(top), least))
-        return pd.concat(parts)
+        return _trees(rows, least)
 
     trees = texts.mapInArrow(send, "group long, top long, suffixes binary").groupBy("group").applyInPandas(build, "phrase array<long>, n long")
     return reduce(DataFrame.unionByName, nodes, trees).where(F.col("n") >= least)

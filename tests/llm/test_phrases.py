@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from marketlake.llm import collocations as phrases
 from marketlake.llm import decontaminate
 from marketlake.llm.collocations import find_collocations
 from marketlake.llm.decontaminate import find_benchmark_text
@@ -79,3 +83,27 @@ def test_benchmark_passages_of_whole_texts(spark, documents, odd_texts, monkeypa
     assert found.count() == len(rows)
     assert find_benchmark_text(documents([(1, "a b")]), spark.createDataFrame([], "item_id long, text string")).first().n_hit == 0
     assert find_benchmark_text(documents([]), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
+def test_subtrees_are_built_in_little_more_memory_than_their_suffixes():
+    random = np.random.default_rng(1)
+    parts = [phrases.mix(random.integers(0, 3000, (phrases.LONGEST, 20_000)).astype(np.uint64)) for _ in range(10)]
+    rows = pd.DataFrame({"top": 2, "suffixes": [p.tobytes() for p in parts]})
+    tracemalloc.start()
+    try:
+        phrases._trees(rows, 2)
+        assert tracemalloc.get_traced_memory()[1] < sum(p.nbytes for p in parts)
+    finally:
+        tracemalloc.stop()
+
+
+def test_counts_are_merged_one_range_of_keys_at_a_time():
+    random = np.random.default_rng(1)
+    held = [[np.unique(phrases.mix(random.integers(0, 90_000, 50_000).astype(np.uint64)))] for _ in range(10)]
+    held = [[keys, np.ones(len(keys), dtype=np.int64)] for keys, in held]
+    found, most = {}, 0
+    for batch in phrases._merged(held, ["key", "n"]):
+        found |= dict(zip(batch.column("key").to_numpy().view(np.uint64).tolist(), batch.column("n").to_pylist(), strict=True))
+        most = max(most, batch.num_rows)
+    keys, n = np.unique(np.concatenate([k for k, _ in held]), return_counts=True)
+    assert found == dict(zip(keys.tolist(), n.tolist(), strict=True)) and most < len(keys) / 8
