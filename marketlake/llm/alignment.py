@@ -226,10 +226,12 @@ def _link(byte_bpe_json: str, piece_model: bytes, keep_groups: bool):
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(Vocabularies(byte_bpe_json, piece_model))
-        slice_id, own = uuid.uuid4().int >> 65, []
+        slice_id, own, held = uuid.uuid4().int >> 65, [], 0
 
         def slice_row() -> pa.RecordBatch:
-            pairs, texts = np.unique(np.concatenate(own), return_counts=True)
+            pairs, which = np.unique(np.concatenate([p for p, _ in own]), return_inverse=True)
+            texts = np.zeros(len(pairs), dtype=np.int64)
+            np.add.at(texts, which, np.concatenate([n for _, n in own]))
             return pa.RecordBatch.from_pylist([{"slice": slice_id, "links": pairs.astype("<i8").tobytes(), "texts": texts.astype("<i8").tobytes()}], LINKED)
 
         for batch in text_slices(batches):
@@ -242,7 +244,9 @@ def _link(byte_bpe_json: str, piece_model: bytes, keep_groups: bool):
             good = (facts[:, 0] == 0) & (np.diff(starts) > 0)
             facts[~good] = 0
             links = product(_ones(_starts(np.diff(starts) * good), number[good[of]]), words.links)
-            own.append(links.columns)
+            # Most texts share their pairs, so counts take far less room than the links themselves.
+            own.append(np.unique(links.columns, return_counts=True))
+            held += len(links.columns)
             written = [
                 b";".join([words.written[k] for k in number[a:b].tolist()]) if is_good else b""
                 for a, b, is_good in zip(starts.tolist(), starts[1:].tolist(), good.tolist(), strict=False)
@@ -256,9 +260,9 @@ def _link(byte_bpe_json: str, piece_model: bytes, keep_groups: bool):
                 pa.array([w.decode() for w in written]) if keep_groups else pa.nulls(rows, pa.string()),
                 pa.array([hashlib.sha256(w).hexdigest() if w else "" for w in written], pa.string()), *packed, pa.nulls(rows, pa.binary()),
             ], schema=LINKED)
-            if sum(map(len, own)) > SLICE_LINKS:
+            if held > SLICE_LINKS:
                 yield slice_row()
-                slice_id, own = uuid.uuid4().int >> 65, []
+                slice_id, own, held = uuid.uuid4().int >> 65, [], 0
         if own:
             yield slice_row()
 

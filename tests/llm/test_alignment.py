@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import alignment, queries
@@ -81,3 +83,18 @@ def test_sparse_products_equal_dense_ones():
     dense = np.zeros((7, 9), dtype=int)
     dense[c.rows, c.columns] = c.values
     assert (dense == a @ b).all()
+
+
+def test_links_of_repeated_texts_are_held_as_counts(files):
+    # Words made up for the test.
+    text = " ".join(f"{a}{b}ing" for a in "bcdfghklmnprst" for b in ("al", "er", "in", "os", "ut", "ack", "ent", "ill"))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(250), "text": [text] * 250})
+    rows = alignment._link(*files, False)(iter([batch] * 60))
+    links = 60 * sum(map(len, next(rows).column("links").to_pylist()))
+    tracemalloc.start()
+    try:
+        *_, counts = rows
+        assert tracemalloc.get_traced_memory()[1] < links
+    finally:
+        tracemalloc.stop()
+    assert set(np.frombuffer(counts.column("texts")[0].as_py(), dtype="<i8")) == {60 * 250}
