@@ -113,5 +113,6 @@ def scan_secrets(documents: DataFrame, labelled=known_label, most_labelled: int
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=6, seed=0).fit(
         sample.withColumn("vector", array_to_vector("features"))
     )
-    scored = forest.transform(found.withColumn("vector", array_to_vector("features")))
+    # The copy leaves out the training summary: it holds the session, which cannot always be shipped to tasks.
+    scored = forest.copy().transform(found.withColumn("vector", array_to_vector("features")))
     return scored.select("doc_id", "start", "end", "candidate", vector_to_array("probability")[1].alias("score")).where("score >= 0.5")

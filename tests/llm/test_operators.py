@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketlake.llm import exact_dedup, fingerprint, fuse, katz, mixing, ngram_join, packing, personal_data, quality, secret_scan, url_filter
 from marketlake.llm.components import connected_components
@@ -249,6 +251,15 @@ def test_secrets_are_found_among_long_words(documents):
     assert secret_scan.scan_secrets(documents([])).count() == 0
 
 
+def test_secrets_are_found_after_another_job_observed_its_rows(spark, documents):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("rows")).collect()
+    assert observed.get == {"rows": 3}
+    # Made-up credentials.
+    texts = [(k, f'token = "{k:040x}" more' if k % 2 else "antidisestablishmentarian words only") for k in range(80)]
+    assert {r.doc_id for r in secret_scan.scan_secrets(documents(texts)).collect()} == set(range(1, 80, 2))
+
+
 def test_fingerprints_follow_edits(documents, odd_texts):
     rows = sorted([(i, t or "") for i, t in odd_texts if i is not None and i < 10**9], reverse=True)
     found = {r.doc_id: r for r in fingerprint.compare_edits(documents(rows)).collect()}
